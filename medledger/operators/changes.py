@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from medledger.functions import code_points, to_money
-from medledger.operators.ordering import ROWS_PER_BUCKET, positions, previous_values
+from medledger.operators.ordering import ROWS_PER_BUCKET, bucket_width, positions, previous_values
 from medledger.session import cut_lineage
 
 Db = dict[str, DataFrame]
@@ -100,6 +100,7 @@ def resolve(
     changes: DataFrame,
     id_high_water: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    layout: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Every distinct change with its outcome, as if applied one by one in seq order.
 
@@ -113,7 +114,7 @@ def resolve(
 
     ins = c.where((F.col("op") == "INSERT") & valid)
     applied_ins = positions(ins.where(F.col("post_rule").isNull()), "seq", out="_rank",
-                            rows_per_bucket=rows_per_bucket)
+                            rows_per_bucket=rows_per_bucket, layout=layout)
     applied_ins = applied_ins.withColumn("medicine_id", F.lit(hw) + F.col("_rank")).drop("_rank")
     rejected_ins = ins.where(F.col("post_rule").isNotNull()).withColumn(
         "medicine_id", F.lit(None).cast(LongType()))
@@ -176,7 +177,8 @@ def apply_changes(
     hw = high_water(medicines, "medicine_id") if id_high_water is None else id_high_water
     log_hw = (high_water(db["medicine_log"], "log_id") if log_high_water is None and "medicine_log" in db
               else (log_high_water or 0))
-    resolved = resolve(medicines, db["products"], changes, hw, rows_per_bucket)
+    layout = bucket_width(changes, "seq", rows_per_bucket)
+    resolved = resolve(medicines, db["products"], changes, hw, rows_per_bucket, layout)
     if materialize:
         resolved = cut_lineage(resolved)
 
@@ -194,8 +196,8 @@ def apply_changes(
                      for v in VALUES]))
 
     with_old = previous_values(updates, "medicine_id", "seq", VALUES, base=base, out="_old",
-                               rows_per_bucket=rows_per_bucket)
-    ranked = positions(with_old, "seq", out="_rank", rows_per_bucket=rows_per_bucket)
+                               rows_per_bucket=rows_per_bucket, layout=layout)
+    ranked = positions(with_old, "seq", out="_rank", rows_per_bucket=rows_per_bucket, layout=layout)
     log_rows = ranked.select(
         (F.lit(log_hw) + F.col("_rank")).alias("log_id"),
         F.lit("UPDATE").alias("action_type"),

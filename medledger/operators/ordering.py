@@ -49,13 +49,16 @@ def positions(
     keys: Sequence[str] = (),
     out: str = "position",
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    layout: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Adds `out`: the 1-based position of each row among rows of equal `keys`,
     in ascending `order`. `order` must be non-NULL and unique within the keys.
-    Independent of partitioning and file layout.
+    Independent of partitioning and file layout. `layout` is a (lowest value,
+    width) pair from `bucket_width` over a superset of the rows, to share one
+    measurement between several steps of a job.
     """
     keys = list(keys)
-    lo, width = bucket_width(df, order, rows_per_bucket)
+    lo, width = layout or bucket_width(df, order, rows_per_bucket)
     with_b = df.withColumn(_B, _bucket(order, lo, width))
     counts = with_b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -78,13 +81,14 @@ def previous_values(
     base: DataFrame | None = None,
     out: str = "previous",
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    layout: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Adds struct column `out`: the `values` of the previous event of the same
     `key` in ascending `order`; for a key's first event, the key's row in `base`
     (one row per key holding `key` and `values`), else NULL.
     """
     values = list(values)
-    lo, width = bucket_width(events, order, rows_per_bucket)
+    lo, width = layout or bucket_width(events, order, rows_per_bucket)
     ev = events.withColumn(_B, _bucket(order, lo, width)).withColumn("_v", F.struct(*values))
     inside = Window.partitionBy(key, _B).orderBy(order)
     ev = (ev.withColumn("_prev", F.lag("_v").over(inside))

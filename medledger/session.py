@@ -30,12 +30,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialises `df` in the reliable checkpoint folder and returns the copy.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Writes `df` as a Parquet table under the shared work folder and reads it back.
 
     Used where one computed input feeds several outputs: they then read the
     stored rows instead of recomputing a long plan, and a lost executor costs
-    no recomputation of what was stored.
+    no recomputation of what was stored. Unlike `checkpoint()`, the write
+    computes the plan once, and the copy read back is columnar with file
+    statistics for the planner.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
