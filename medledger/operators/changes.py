@@ -34,6 +34,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from medledger.functions import code_points, to_money
 from medledger.operators.ordering import ROWS_PER_BUCKET, bucket_width, positions, previous_values
+from medledger.operators.reports import DUCK_MONEY
 from medledger.session import cut_lineage
 
 Db = dict[str, DataFrame]
@@ -260,3 +261,23 @@ def medicine_price_history(db: Db, rows_per_bucket: int = ROWS_PER_BUCKET) -> Da
     versions = positions(log.unionByName(current), "_order", keys=["medicine_id"], out="version",
                          rows_per_bucket=rows_per_bucket)
     return versions.select("medicine_id", F.col("version").cast("int"), *VALUES, "replaced_at")
+
+
+CONFORM_MEDICINE_CHANGES_SQL = f"""
+SELECT DISTINCT seq, op, medicine_id, m_name, {DUCK_MONEY.format('price')} AS price, product_id FROM medicine_changes
+"""
+
+DELETE_MEDICINES_SQL = """
+SELECT medicine_id, m_name, price, product_id FROM medicines
+WHERE medicine_id NOT IN (SELECT medicine_id FROM medicine_changes WHERE op = 'DELETE' AND medicine_id >= 1)
+"""
+
+MEDICINE_PRICE_HISTORY_SQL = """
+WITH v AS (SELECT medicine_id, m_name, price, product_id, action_time AS replaced_at, 0 AS k, log_id AS o
+           FROM medicine_log WHERE medicine_id IS NOT NULL
+           UNION ALL
+           SELECT medicine_id, m_name, price, product_id, NULL, 1, 0 FROM medicines)
+SELECT medicine_id, CAST(row_number() OVER (PARTITION BY medicine_id ORDER BY k, o) AS INTEGER) AS version,
+       m_name, price, product_id, replaced_at
+FROM v
+"""

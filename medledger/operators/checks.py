@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from medledger.functions import code_points, fold, to_money
+from medledger.operators.reports import DUCK_FOLD, DUCK_MONEY
 from medledger.schema import TABLES
 
 Db = dict[str, DataFrame]
@@ -178,3 +179,72 @@ def integrity_audit(db: Db) -> DataFrame:
                 F.lit(name).alias("table_name"), F.col(key).cast(LongType()).alias("row_id"),
                 F.lit(c).alias("column_name"), F.lit("foreign_key").alias("rule")))
     return out
+
+
+CHECK_COLUMNS_SQL = f"""
+WITH pi AS (SELECT DISTINCT * FROM product_intake),
+oi AS (SELECT DISTINCT * FROM order_intake),
+mc AS (SELECT DISTINCT seq, op, m_name, price FROM medicine_changes WHERE op IN ('INSERT', 'UPDATE')),
+su AS (SELECT DISTINCT * FROM signups)
+SELECT 'product_intake' AS source, seq, 'p_name' AS column_name,
+       CASE WHEN p_name IS NULL THEN 'not_null' ELSE 'length' END AS rule
+FROM pi WHERE p_name IS NULL OR length(p_name) > 100
+UNION ALL SELECT 'product_intake', seq, 'category', 'length' FROM pi WHERE length(category) > 50
+UNION ALL SELECT 'order_intake', seq, 'total_amount',
+       CASE WHEN total_amount IS NULL THEN 'not_null' ELSE 'decimal_range' END
+FROM oi WHERE total_amount IS NULL OR {DUCK_MONEY.format('total_amount')} IS NULL
+UNION ALL SELECT 'medicine_changes', seq, 'm_name', CASE WHEN m_name IS NULL THEN 'not_null' ELSE 'length' END
+FROM mc WHERE m_name IS NULL OR length(m_name) > 100
+UNION ALL SELECT 'medicine_changes', seq, 'price', CASE WHEN price IS NULL THEN 'not_null' ELSE 'decimal_range' END
+FROM mc WHERE price IS NULL OR {DUCK_MONEY.format('price')} IS NULL
+UNION ALL SELECT 'signups', seq, 'username', CASE WHEN username IS NULL THEN 'not_null' ELSE 'length' END
+FROM su WHERE username IS NULL OR length(username) > 50
+UNION ALL SELECT 'signups', seq, 'password', 'not_null' FROM su WHERE password IS NULL
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT DISTINCT 'product_intake' AS source, seq, 'supplier_id' AS column_name, supplier_id AS value
+FROM product_intake
+WHERE supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT supplier_id FROM drug_suppliers WHERE supplier_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'order_intake', seq, 'customer_id', customer_id FROM order_intake
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM buyers WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'medicine_changes', seq, 'product_id', product_id FROM medicine_changes
+WHERE op IN ('INSERT', 'UPDATE') AND product_id IS NOT NULL
+  AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+"""
+
+CHECK_INPUT_BOUNDS_SQL = """
+WITH c AS (SELECT DISTINCT seq, op, medicine_id, price, product_id FROM medicine_changes)
+SELECT seq, 'medicine_id' AS column_name FROM c
+WHERE op IN ('UPDATE', 'DELETE') AND (medicine_id IS NULL OR medicine_id < 1)
+UNION ALL SELECT seq, 'price' FROM c WHERE op IN ('INSERT', 'UPDATE') AND price < 0 AND NOT isnan(price)
+UNION ALL SELECT seq, 'product_id' FROM c WHERE op IN ('INSERT', 'UPDATE') AND product_id < 1
+"""
+
+
+def _integrity_audit_sql() -> str:
+    parts = []
+    for name, spec in TABLES.items():
+        k = spec.key
+        for c in spec.columns:
+            if c in spec.required:
+                parts.append(f"SELECT '{name}', {k}, '{c}', 'not_null' FROM {name} WHERE {c} IS NULL")
+            if c in spec.max_chars:
+                parts.append(f"SELECT '{name}', {k}, '{c}', 'length' FROM {name} WHERE length({c}) > {spec.max_chars[c]}")
+        parts.append(f"SELECT '{name}', {k}, '{k}', 'unique' FROM {name} WHERE {k} IN "
+                     f"(SELECT {k} FROM {name} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)")
+        for c in spec.folded_unique:
+            f = DUCK_FOLD.format(c)
+            parts.append(f"SELECT '{name}', {k}, '{c}', 'unique' FROM {name} WHERE {f} IN "
+                         f"(SELECT {f} FROM {name} WHERE {c} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+        for c, (parent, pk) in spec.parents.items():
+            parts.append(f"SELECT '{name}', {k}, '{c}', 'foreign_key' FROM {name} WHERE {c} IS NOT NULL "
+                         f"AND {c} NOT IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL)")
+    body = "\nUNION ALL ".join(parts)
+    return f"SELECT * FROM ({body}) AS t(table_name, row_id, column_name, rule)"
+
+
+# The declared rules of every stored table, one SELECT per rule.
+INTEGRITY_AUDIT_SQL = _integrity_audit_sql()

@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from medledger.functions import code_points, to_money
 from medledger.operators.changes import high_water, timestamp_literal
 from medledger.operators.ordering import ROWS_PER_BUCKET, positions
+from medledger.operators.reports import DUCK_MONEY
 from medledger.schema import TABLES
 
 Db = dict[str, DataFrame]
@@ -139,3 +140,49 @@ def bulk_load(db: Db, batches: Db, now, rows_per_bucket: int = ROWS_PER_BUCKET)
         "purchase_orders": db["purchase_orders"].unionByName(new_orders),
     }
     return tables, out_p.unionByName(out_o)
+
+
+ASSIGN_IDS_SQL = """
+SELECT seq, (SELECT coalesce(max(order_id), 0) FROM purchase_orders) + row_number() OVER (ORDER BY seq) AS order_id
+FROM (SELECT DISTINCT seq FROM order_intake)
+"""
+
+FILL_DEFAULTS_PRODUCTS_SQL = """
+SELECT seq, p_name, category, CAST(0 AS INTEGER) AS stock_quantity, supplier_id FROM product_intake
+"""
+
+_ORDER_RULE = f"""
+CASE WHEN total_amount IS NULL THEN 'not_null'
+     WHEN {DUCK_MONEY.format('total_amount')} IS NULL THEN 'decimal_range'
+     WHEN customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM buyers WHERE customer_id IS NOT NULL)
+     THEN 'foreign_key' END
+"""
+
+BULK_LOAD_SQL = f"""
+WITH pr AS (SELECT seq, CASE WHEN p_name IS NULL THEN 'not_null'
+                             WHEN length(p_name) > 100 OR length(category) > 50 THEN 'length'
+                             WHEN supplier_id IS NOT NULL AND supplier_id NOT IN
+                                  (SELECT supplier_id FROM drug_suppliers WHERE supplier_id IS NOT NULL)
+                             THEN 'foreign_key' END AS rule
+            FROM (SELECT DISTINCT * FROM product_intake)),
+orr AS (SELECT seq, {_ORDER_RULE} AS rule FROM (SELECT DISTINCT * FROM order_intake))
+SELECT 'product_intake' AS source, seq, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS outcome, rule,
+       CASE WHEN rule IS NULL THEN (SELECT coalesce(max(product_id), 0) FROM products)
+            + row_number() OVER (PARTITION BY rule IS NULL ORDER BY seq) END AS new_id
+FROM pr
+UNION ALL
+SELECT 'order_intake', seq, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END, rule,
+       CASE WHEN rule IS NULL THEN (SELECT coalesce(max(order_id), 0) FROM purchase_orders)
+            + row_number() OVER (PARTITION BY rule IS NULL ORDER BY seq) END
+FROM orr
+"""
+
+CUSTOMER_SALES_AFTER_BULK_LOAD_SQL = f"""
+WITH o AS (SELECT customer_id, {DUCK_MONEY.format('total_amount')} AS total_amount, {_ORDER_RULE} AS rule
+           FROM (SELECT DISTINCT * FROM order_intake)),
+allo AS (SELECT customer_id, total_amount FROM purchase_orders
+         UNION ALL SELECT customer_id, total_amount FROM o WHERE rule IS NULL)
+SELECT c.c_name, count(a.customer_id) AS total_orders, sum(a.total_amount) AS total_spent
+FROM buyers c LEFT JOIN allo a ON a.customer_id = c.customer_id
+GROUP BY c.customer_id, c.c_name
+"""

@@ -26,6 +26,9 @@ Db = dict[str, DataFrame]
 # DuckDB stand-in for the case- and accent-insensitive comparison, valid for the
 # letters in the project's tables ('ø' and 'ł' have no decomposition to strip).
 DUCK_FOLD = "replace(replace(lower(strip_accents({0})), 'ø', 'o'), 'ł', 'l')"
+# DuckDB form of the money rule: round half up to cents from the shortest decimal
+# form of a double, NULL where that does not fit decimal(10,2).
+DUCK_MONEY = "TRY_CAST(CAST({0} AS VARCHAR) AS DECIMAL(10,2))"
 
 
 def list_medicines(db: Db) -> DataFrame:

@@ -22,6 +22,41 @@ DEFAULT_PRODUCT_IDS = (5, 11, 11, 999_999_999_999)
 DEFAULT_CUSTOMER_IDS = (2, 5, 5, 999_999_999_999)
 
 
+def _in(ids) -> str:
+    return ", ".join(str(i) for i in sorted(set(ids)))
+
+
+_SUPPLIER_CASCADE = f"""
+WITH s AS (SELECT supplier_id FROM drug_suppliers WHERE supplier_id IN ({_in(DEFAULT_SUPPLIER_IDS)})),
+p AS (SELECT product_id FROM products WHERE supplier_id IN (SELECT supplier_id FROM s)),
+m AS (SELECT medicine_id FROM medicines WHERE product_id IN (SELECT product_id FROM p))
+"""
+
+CASCADE_DELETE_SUPPLIERS_SQL = _SUPPLIER_CASCADE + """
+SELECT 'drug_suppliers' AS table_name, supplier_id AS row_id FROM s
+UNION ALL SELECT 'products', product_id FROM p
+UNION ALL SELECT 'medicines', medicine_id FROM m
+"""
+
+CASCADE_DELETE_DRY_RUN_SQL = _SUPPLIER_CASCADE + """
+SELECT 'drug_suppliers' AS table_name, (SELECT count(*) FROM s) AS removed_rows
+UNION ALL SELECT 'products', (SELECT count(*) FROM p)
+UNION ALL SELECT 'medicines', (SELECT count(*) FROM m)
+"""
+
+CASCADE_DELETE_PRODUCTS_SQL = f"""
+WITH p AS (SELECT product_id FROM products WHERE product_id IN ({_in(DEFAULT_PRODUCT_IDS)}))
+SELECT 'products' AS table_name, product_id AS row_id FROM p
+UNION ALL SELECT 'medicines', medicine_id FROM medicines WHERE product_id IN (SELECT product_id FROM p)
+"""
+
+CASCADE_DELETE_CUSTOMERS_SQL = f"""
+WITH c AS (SELECT customer_id FROM buyers WHERE customer_id IN ({_in(DEFAULT_CUSTOMER_IDS)}))
+SELECT 'buyers' AS table_name, customer_id AS row_id FROM c
+UNION ALL SELECT 'purchase_orders', order_id FROM purchase_orders WHERE customer_id IN (SELECT customer_id FROM c)
+"""
+
+
 
 def _cascade(spark, folder, table, tables, ids, out_root) -> DataFrame:
     db = load_tables(spark, folder, tables)

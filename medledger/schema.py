@@ -7,6 +7,7 @@ limits in code points, parent tables, and the defaults of omitted columns.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
@@ -29,7 +30,8 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
-        return self.schema.fieldNames()
+        """Column names in declared order, read from the DDL (no session needed)."""
+        return [part.split()[0] for part in re.split(r",\s*(?![^()]*\))", self.ddl)]
 
 
 TABLES: dict[str, TableSpec] = {
