@@ -65,14 +65,17 @@ class VersionStore:
             raise KeyError(f"{table!r} is not published in version {version!r}")
         return self.spark.read.parquet(paths[table])
 
-    def write(self, version: str, tables: Mapping[str, DataFrame], note: str = "") -> dict[str, str]:
+    def write(self, version: str, tables: Mapping[str, DataFrame], note: str = "",
+              known_unpublished: bool = False) -> dict[str, str]:
         """Writes all tables under a new attempt folder, then publishes them together.
 
         Returns table name to path. If the version was published before (a rerun
         after a completed run), nothing is written and the published paths are
-        returned, so no change is applied twice.
+        returned, so no change is applied twice. A caller that already knows the
+        version is unpublished (a stream's single writer) passes
+        `known_unpublished` to skip reading the manifest.
         """
-        done = self.published(version)
+        done = None if known_unpublished else self.published(version)
         if done is not None:
             return done
         attempt = uuid.uuid4().hex
