@@ -248,6 +248,23 @@ SELECT min(s_name) AS s_name, count(*) AS suppliers, count(DISTINCT s_name) AS s
 FROM drug_suppliers GROUP BY {DUCK_FOLD.format('s_name')} HAVING count(*) >= 2
 """
 
+VIEWS = ("low_stock_products", "customer_sales", "medicine_stock_value",
+         "supplier_summary", "premium_suppliers", "category_avg_price")
+
+
+def register_views(db: Db) -> list[str]:
+    """Registers the tables of `db` and the six report views as temporary views.
+
+    The views are the report plans themselves, so SQL over them is optimised
+    together with the query that uses them. Returns the registered names.
+    """
+    for name, df in db.items():
+        df.createOrReplaceTempView(name)
+    for v in VIEWS:
+        REPORTS[v](db).createOrReplaceTempView(v)
+    return [*db, *VIEWS]
+
+
 REPORTS = {
     "supplier_summary": supplier_summary,
     "premium_suppliers": premium_suppliers,

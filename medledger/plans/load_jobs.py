@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from medledger.operators import checks, loading, reports
 from medledger.operators.changes import high_water
@@ -62,4 +61,4 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return checks.integrity_audit(load_tables(spark, folder))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F",)]
+

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from medledger.operators import cascade, reports
 from medledger.operators.checks import integrity_audit
@@ -136,14 +135,8 @@ def read_medicines_from_database(spark: SparkSession, folder: str, source=None,
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
     """Registers the seven tables and six reports as temporary views; rows per name."""
-    db = load_tables(spark, folder)
-    for name, df in db.items():
-        df.createOrReplaceTempView(name)
-    views = ["low_stock_products", "customer_sales", "medicine_stock_value",
-             "supplier_summary", "premium_suppliers", "category_avg_price"]
-    for v in views:
-        reports.REPORTS[v](db).createOrReplaceTempView(v)
-    parts = [spark.sql(f"SELECT '{n}' AS name, count(*) AS record_count FROM {n}") for n in [*db, *views]]
+    names = reports.register_views(load_tables(spark, folder))
+    parts = [spark.sql(f"SELECT '{n}' AS name, count(*) AS record_count FROM {n}") for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

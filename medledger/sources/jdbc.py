@@ -89,3 +89,18 @@ class ParquetSource:
         for p in parts[1:]:
             out = out.unionByName(p)
         return conform(out, table)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, slices: int, properties: Mapping[str, str],
+              key: str | None = None) -> DataFrame:
+    """One inventory table read from the database in `slices` key slices, with declared types.
+
+    `key` defaults to the table's generated primary key.
+    """
+    source = JdbcSource(url, properties)
+    if key is None:
+        return source.read(spark, table, slices)
+    lo, hi = source.bounds(spark, table, key)
+    props = dict(source._properties, customSchema=spec(table).ddl)
+    df = spark.read.jdbc(url, table, predicates=key_slices(key, lo, hi, slices), properties=props)
+    return conform(df, table)

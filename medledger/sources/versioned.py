@@ -90,3 +90,8 @@ class VersionStore:
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("errorifexists")
          .parquet(f"{self.manifest_root}/{version}.{attempt}"))
         return paths
+
+
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, version: str) -> dict[str, str]:
+    """Persists `tables` as one published version under `root`; table name to path."""
+    return VersionStore(spark, root).write(version, tables)

@@ -115,3 +115,15 @@ def test_random_batches_match_the_model(spark, changes):
     batch = [(i * 3 + 1, *c, None) for i, c in enumerate(changes)]
     _check_against_model(db, frame(spark, "medicine_changes", batch), rows_per_bucket=4)
     assert money(1.005) == D("1.01")
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    folder = data("sf0.001")
+    db = load_tables(spark, folder, ["medicines", "products", "medicine_log"])
+    ch = read_batch(spark, folder, "medicine_changes")
+    a = C.apply_changes(db, ch.repartition(1), NOW, rows_per_bucket=50)
+    b = C.apply_changes({k: v.repartition(7) for k, v in db.items()},
+                        ch.repartition(5, "m_name").sortWithinPartitions("price"), NOW, rows_per_bucket=50)
+    assert rows(a.outcomes) == rows(b.outcomes)
+    assert rows(a.medicines) == rows(b.medicines)
+    assert rows(a.log_rows) == rows(b.log_rows)

@@ -103,3 +103,14 @@ def test_count_records_unknown_table_is_an_error(spark):
     with pytest.raises(ValueError):
         J.count_records(spark, data("sf0.001"), "no_such_table")
     assert rows(J.count_records(spark, data("sf0.001"), "admins"))[0][0] == "admins"
+
+
+def test_assign_ids_are_dense_and_independent_of_partitioning(spark):
+    from medledger.operators.loading import assign_ids
+    from medledger.sources import read_batch
+    intake = read_batch(spark, data("odd"), "order_intake").select("seq").distinct()
+    a = rows(assign_ids(intake.repartition(1), "order_id", 100, rows_per_bucket=17))
+    b = rows(assign_ids(intake.repartition(6, "seq"), "order_id", 100, rows_per_bucket=17))
+    assert a == b
+    assert sorted(x[1] for x in a) == list(range(101, 101 + len(a)))
+    assert [x[1] for x in sorted(a)] == sorted(x[1] for x in a)
