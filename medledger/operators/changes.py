@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from medledger.functions import code_points, to_money
-from medledger.operators.ordering import ROWS_PER_BUCKET, bucket_width, positions, previous_values
+from medledger.operators.ordering import ROWS_PER_BUCKET, layout_of, positions, previous_values
 from medledger.operators.reports import DUCK_MONEY
 from medledger.session import cut_lineage
 
@@ -175,10 +175,15 @@ def apply_changes(
     table, the log and the outcomes.
     """
     medicines = db["medicines"].select(MEDICINE_COLUMNS)
-    hw = high_water(medicines, "medicine_id") if id_high_water is None else id_high_water
-    log_hw = (high_water(db["medicine_log"], "log_id") if log_high_water is None and "medicine_log" in db
-              else (log_high_water or 0))
-    layout = bucket_width(changes, "seq", rows_per_bucket)
+    # every scalar the plan needs, from one job: three small aggregates side by side
+    stats = (medicines.agg(F.max("medicine_id").alias("hw"))
+             .crossJoin(db["medicine_log"].agg(F.max("log_id").alias("log_hw")) if "medicine_log" in db
+                        else medicines.sparkSession.range(1).select(F.lit(None).cast(LongType()).alias("log_hw")))
+             .crossJoin(changes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                                    F.count("seq").alias("n")))).first()
+    hw = int(stats.hw or 0) if id_high_water is None else id_high_water
+    log_hw = int(stats.log_hw or 0) if log_high_water is None else log_high_water
+    layout = layout_of(stats.lo, stats.hi, stats.n, rows_per_bucket)
     resolved = resolve(medicines, db["products"], changes, hw, rows_per_bucket, layout)
     if materialize:
         resolved = cut_lineage(resolved)

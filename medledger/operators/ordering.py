@@ -30,15 +30,20 @@ ROWS_PER_BUCKET = 1 << 20
 _B = "_bucket"
 
 
-def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[int, int]:
-    """(lowest value, width) of the buckets for `order` over the rows of `df`."""
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+def layout_of(lo, hi, n, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[int, int]:
+    """(lowest value, width) of buckets over `n` values spanning [lo, hi]."""
     if not n:
         return 0, 1
     buckets = max(1, math.ceil(n / rows_per_bucket))
     return int(lo), max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
 
 
+def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[int, int]:
+    """(lowest value, width) of the buckets for `order` over the rows of `df`."""
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    return layout_of(lo, hi, n, rows_per_bucket)
+
+
 def _bucket(order: str, lo: int, width: int) -> Column:
     return F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
 
