@@ -248,6 +248,49 @@ SELECT min(s_name) AS s_name, count(*) AS suppliers, count(DISTINCT s_name) AS s
 FROM drug_suppliers GROUP BY {DUCK_FOLD.format('s_name')} HAVING count(*) >= 2
 """
 
+def category_stock_summary(db: Db, threshold: int = 50) -> DataFrame:
+    """Stock per product category, for restocking: products, units and low-stock products.
+
+    Categories merge ignoring case and accents as in the price report; NULL is
+    its own group. total_stock sums the known stock (negative back-orders
+    included, NULL stock left out, 0 if none is known); low_stock counts
+    products with known stock strictly below `threshold`.
+    """
+    per_spelling = (db["products"].groupBy("category")
+                    .agg(F.count(F.lit(1)).alias("p"),
+                         F.coalesce(F.sum("stock_quantity"), F.lit(0)).alias("s"),
+                         F.count(F.when(F.col("stock_quantity") < F.lit(threshold), 1)).alias("l")))
+    out = group_by_folded_name(per_spelling, "category", {"products": "p", "total_stock": "s", "low_stock": "l"})
+    return out.select("category", *[F.col(c).cast(LongType()).alias(c) for c in ("products", "total_stock", "low_stock")])
+
+
+CATEGORY_STOCK_SUMMARY_SQL = f"""
+SELECT min(category) AS category, count(*) AS products, coalesce(sum(stock_quantity), 0) AS total_stock,
+       count(*) FILTER (WHERE stock_quantity < 50) AS low_stock
+FROM products GROUP BY {DUCK_FOLD.format('category')}
+"""
+
+
+def orders_by_month(db: Db) -> DataFrame:
+    """Orders and spend per calendar month (UTC) of the order date.
+
+    Orders without a date are left out; credit notes (negative amounts) count.
+    Backdated orders count in the month they are dated, not the month they
+    were entered. month is the first day of the month.
+    """
+    return (db["purchase_orders"].where(F.col("order_date").isNotNull())
+            .groupBy(F.trunc(F.to_date(F.col("order_date")), "month").alias("month"))
+            .agg(F.count(F.lit(1)).cast(LongType()).alias("orders"),
+                 F.sum("total_amount").cast(DecimalType(20, 2)).alias("total_spent")))
+
+
+ORDERS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', CAST(order_date AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+       count(*) AS orders, sum(total_amount) AS total_spent
+FROM purchase_orders WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+
 VIEWS = ("low_stock_products", "customer_sales", "medicine_stock_value",
          "supplier_summary", "premium_suppliers", "category_avg_price")
 

@@ -63,3 +63,11 @@ def medicine_stock_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def supplier_name_groups(spark: SparkSession, folder: str) -> DataFrame:
     return reports.supplier_name_groups(_db(spark, folder, "drug_suppliers"))
+
+
+def category_stock_summary(spark: SparkSession, folder: str, threshold: int = 50) -> DataFrame:
+    return reports.category_stock_summary(_db(spark, folder, "products"), threshold)
+
+
+def orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.orders_by_month(_db(spark, folder, "purchase_orders"))

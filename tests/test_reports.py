@@ -16,6 +16,7 @@ CASES = [
     ("category_avg_price", R.CATEGORY_AVG_PRICE_SQL), ("low_stock_products", R.LOW_STOCK_PRODUCTS_SQL),
     ("customer_sales", R.CUSTOMER_SALES_SQL), ("medicine_stock_value", R.MEDICINE_STOCK_VALUE_SQL),
     ("supplier_name_groups", R.SUPPLIER_NAME_GROUPS_SQL),
+    ("category_stock_summary", R.CATEGORY_STOCK_SUMMARY_SQL), ("orders_by_month", R.ORDERS_BY_MONTH_SQL),
 ]
 
 
@@ -114,3 +115,9 @@ def test_assign_ids_are_dense_and_independent_of_partitioning(spark):
     assert a == b
     assert sorted(x[1] for x in a) == list(range(101, 101 + len(a)))
     assert [x[1] for x in sorted(a)] == sorted(x[1] for x in a)
+
+
+def test_category_stock_summary_edge(spark):
+    got = rows(R.category_stock_summary(edge(spark)))
+    # p1 (49) and p2 (50) merge as PAIN; p3 has a NULL category and NULL stock
+    assert got == sorted([("PAIN", 2, 99, 1), (None, 1, 0, 0), ("Cold", 1, 0, 1), ("Empty", 1, 10, 1)], key=repr)
