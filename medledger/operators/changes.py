@@ -175,12 +175,15 @@ def apply_changes(
     table, the log and the outcomes.
     """
     medicines = db["medicines"].select(MEDICINE_COLUMNS)
-    # every scalar the plan needs, from one job: three small aggregates side by side
-    stats = (medicines.agg(F.max("medicine_id").alias("hw"))
-             .crossJoin(db["medicine_log"].agg(F.max("log_id").alias("log_hw")) if "medicine_log" in db
-                        else medicines.sparkSession.range(1).select(F.lit(None).cast(LongType()).alias("log_hw")))
-             .crossJoin(changes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                                    F.count("seq").alias("n")))).first()
+    # every scalar the plan needs, from one job of scalar subqueries
+    log_top = (db["medicine_log"].select(F.max("log_id")).scalar() if "medicine_log" in db
+               else F.lit(None).cast(LongType()))
+    stats = medicines.sparkSession.range(1).select(
+        medicines.select(F.max("medicine_id")).scalar().alias("hw"),
+        log_top.alias("log_hw"),
+        changes.select(F.min("seq")).scalar().alias("lo"),
+        changes.select(F.max("seq")).scalar().alias("hi"),
+        changes.select(F.count("seq")).scalar().alias("n")).first()
     hw = int(stats.hw or 0) if id_high_water is None else id_high_water
     log_hw = int(stats.log_hw or 0) if log_high_water is None else log_high_water
     layout = layout_of(stats.lo, stats.hi, stats.n, rows_per_bucket)

@@ -135,11 +135,13 @@ def premium_products(medicines: DataFrame) -> DataFrame:
 
     The mean covers every medicine, also those with no product. The test is the
     exact `price * count > sum`, so no rounding of the mean decides a near-tie.
+    Sum and count are uncorrelated scalar subqueries: Spark computes them once,
+    in one aggregate, before filtering.
     """
-    stats = medicines.agg(F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    total = medicines.select(F.sum("price")).scalar()
+    n = medicines.select(F.count(F.lit(1))).scalar()
     return (medicines.where(F.col("product_id").isNotNull())
-            .crossJoin(F.broadcast(stats))  # exactly one row
-            .where(F.col("price") * F.col("_n") > F.col("_sum"))
+            .where(F.col("price") * n > total)
             .select("product_id").distinct())
 
 
