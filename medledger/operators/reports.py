@@ -273,6 +273,11 @@ FROM products GROUP BY {DUCK_FOLD.format('category')}
 """
 
 
+def _utc_date(c: str):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_timestamp(F.col(c)) / F.lit(86400)).cast("int"))
+
+
 def orders_by_month(db: Db) -> DataFrame:
     """Orders and spend per calendar month (UTC) of the order date.
 
@@ -281,7 +286,7 @@ def orders_by_month(db: Db) -> DataFrame:
     were entered. month is the first day of the month.
     """
     return (db["purchase_orders"].where(F.col("order_date").isNotNull())
-            .groupBy(F.trunc(F.to_date(F.col("order_date")), "month").alias("month"))
+            .groupBy(F.trunc(_utc_date("order_date"), "month").alias("month"))
             .agg(F.count(F.lit(1)).cast(LongType()).alias("orders"),
                  F.sum("total_amount").cast(DecimalType(20, 2)).alias("total_spent")))
 
