@@ -102,8 +102,7 @@ def cluster_suppliers_by_name(spark: SparkSession, folder: str, out_root=None) -
 
 
 def _manifest_counts(spark: SparkSession, s, version: str, names) -> DataFrame:
-    m = s.manifest()
-    return (m.where(F.col("version") == version).where(F.col("table_name").isin(*names))
+    return (s.version_manifest(version).where(F.col("table_name").isin(*names))
             .select("table_name", "record_count"))
 
 
@@ -149,5 +148,4 @@ def refresh_reports(spark: SparkSession, folder: str, out_root=None) -> DataFram
     s = store(spark, "reports", out_root)
     version = run_version("refresh_reports", new_folder(spark, "run"))
     s.write(version, {name: fn(db) for name, fn in reports.REPORTS.items()})
-    return (s.manifest().where(F.col("version") == version)
-            .select(F.col("table_name").alias("report"), "record_count"))
+    return s.version_manifest(version).select(F.col("table_name").alias("report"), "record_count")

@@ -48,12 +48,23 @@ class VersionStore:
         except AnalysisException:
             return None
 
+    def version_manifest(self, version: str) -> DataFrame | None:
+        """The manifest rows of one version (every attempt that published it), or None."""
+        try:
+            m = self.spark.read.schema(_MANIFEST).parquet(f"{self.manifest_root}/{version}.*")
+        except AnalysisException:
+            return None
+        return m.where(F.col("version") == version)
+
     def published(self, version: str) -> dict[str, str] | None:
-        """Table name to path for a published version, or None if it is not published."""
-        m = self.manifest()
+        """Table name to path for a published version, or None if it is not published.
+
+        Reads only that version's manifest files, however many versions exist.
+        """
+        m = self.version_manifest(version)
         if m is None:
             return None
-        rows = m.where(F.col("version") == version).select("attempt", "table_name", "path").collect()
+        rows = m.select("attempt", "table_name", "path").collect()
         if not rows:
             return None
         first = min(r.attempt for r in rows)
