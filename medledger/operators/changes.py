@@ -289,3 +289,76 @@ SELECT medicine_id, CAST(row_number() OVER (PARTITION BY medicine_id ORDER BY k,
        m_name, price, product_id, replaced_at
 FROM v
 """
+
+
+def _change_sql(changes: str) -> str:
+    """DuckDB CTEs resolving the change batch `changes` (a relation) against
+    medicines and products; ends with relations `outcomes` and `medicines_after`."""
+    money = DUCK_MONEY.format("price_raw")
+    return f"""
+WITH c AS (SELECT DISTINCT seq, op, medicine_id, m_name, price AS price_raw, product_id FROM {changes}),
+k AS (SELECT c.*, {money} AS price,
+        CASE WHEN op IS NULL OR op NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'op'
+             WHEN op IN ('UPDATE', 'DELETE') AND (medicine_id IS NULL OR medicine_id < 1) THEN 'input_bounds'
+             WHEN op IN ('INSERT', 'UPDATE') AND ((price_raw < 0 AND NOT isnan(price_raw)) OR product_id < 1)
+             THEN 'input_bounds' END AS pre_rule,
+        CASE WHEN op IN ('INSERT', 'UPDATE') THEN
+          CASE WHEN m_name IS NULL OR price_raw IS NULL THEN 'not_null'
+               WHEN length(m_name) > 100 THEN 'length'
+               WHEN {money} IS NULL THEN 'decimal_range'
+               WHEN product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products) THEN 'foreign_key'
+          END END AS post_rule
+      FROM c),
+ins AS (SELECT k.*, (SELECT coalesce(max(medicine_id), 0) FROM medicines)
+                    + row_number() OVER (ORDER BY seq) AS new_id
+        FROM k WHERE op = 'INSERT' AND pre_rule IS NULL AND post_rule IS NULL),
+births AS (SELECT medicine_id, CAST(NULL AS BIGINT) AS birth_seq FROM medicines
+           UNION ALL SELECT new_id, seq FROM ins),
+t AS (SELECT k.*, b.medicine_id IS NOT NULL AND (b.birth_seq IS NULL OR b.birth_seq < k.seq) AS born
+      FROM k LEFT JOIN births b ON b.medicine_id = k.medicine_id
+      WHERE k.op IN ('UPDATE', 'DELETE') AND k.pre_rule IS NULL),
+d AS (SELECT medicine_id, min(seq) AS death FROM t WHERE op = 'DELETE' AND born GROUP BY medicine_id),
+tt AS (SELECT t.*, born AND (d.death IS NULL OR t.seq <= d.death) AS present
+       FROM t LEFT JOIN d ON d.medicine_id = t.medicine_id),
+outcomes AS (
+  SELECT seq, 'rejected' AS outcome, pre_rule AS rule,
+         CASE WHEN op = 'INSERT' THEN NULL ELSE medicine_id END AS medicine_id
+  FROM k WHERE pre_rule IS NOT NULL
+  UNION ALL SELECT seq, 'applied', NULL, new_id FROM ins
+  UNION ALL SELECT seq, 'rejected', post_rule, NULL FROM k
+            WHERE op = 'INSERT' AND pre_rule IS NULL AND post_rule IS NOT NULL
+  UNION ALL SELECT seq,
+            CASE WHEN NOT present THEN 'no_match' WHEN op = 'UPDATE' AND post_rule IS NOT NULL THEN 'rejected'
+                 ELSE 'applied' END,
+            CASE WHEN present AND op = 'UPDATE' THEN post_rule END, medicine_id
+  FROM tt),
+upd AS (SELECT * FROM tt WHERE op = 'UPDATE' AND present AND post_rule IS NULL),
+base AS (SELECT medicine_id, m_name, price, product_id FROM medicines
+         UNION ALL SELECT new_id, m_name, price, product_id FROM ins),
+last AS (SELECT medicine_id, m_name, price, product_id FROM upd
+         QUALIFY row_number() OVER (PARTITION BY medicine_id ORDER BY seq DESC) = 1),
+medicines_after AS (
+  SELECT b.medicine_id,
+         CASE WHEN l.medicine_id IS NULL THEN b.m_name ELSE l.m_name END AS m_name,
+         CASE WHEN l.medicine_id IS NULL THEN b.price ELSE l.price END AS price,
+         CASE WHEN l.medicine_id IS NULL THEN b.product_id ELSE l.product_id END AS product_id
+  FROM base b LEFT JOIN last l ON l.medicine_id = b.medicine_id
+  WHERE b.medicine_id NOT IN (SELECT medicine_id FROM tt WHERE op = 'DELETE' AND present))
+"""
+
+
+CHANGE_OUTCOMES_SQL = _change_sql("medicine_changes") + "SELECT * FROM outcomes"
+MEDICINE_CHANGE_BATCH_SQL = _change_sql("medicine_changes") + "SELECT * FROM medicines_after"
+INSERT_MEDICINES_SQL = (_change_sql("(SELECT * FROM medicine_changes WHERE op = 'INSERT')")
+                        + "SELECT new_id AS medicine_id, m_name, price, product_id FROM ins")
+UPDATE_MEDICINES_SQL = (_change_sql("(SELECT * FROM medicine_changes WHERE op = 'UPDATE')")
+                        + "SELECT * FROM medicines_after")
+
+
+def after_changes_sql(report_sql: str) -> str:
+    """A report's DuckDB SQL, reading the medicines table as the change batch leaves it."""
+    head = f"WITH medicines_after_batch AS ({MEDICINE_CHANGE_BATCH_SQL})"
+    body = report_sql.replace("FROM medicines", "FROM medicines_after_batch").strip()
+    if body.upper().startswith("WITH "):
+        return f"{head}, {body[5:]}"
+    return f"{head} {body}"

@@ -186,3 +186,11 @@ SELECT c.c_name, count(a.customer_id) AS total_orders, sum(a.total_amount) AS to
 FROM buyers c LEFT JOIN allo a ON a.customer_id = c.customer_id
 GROUP BY c.customer_id, c.c_name
 """
+
+
+ORDER_INTAKE_OUTCOMES_SQL = f"""
+SELECT seq, CASE WHEN rule IS NULL THEN 'applied' ELSE 'rejected' END AS outcome, rule,
+       CASE WHEN rule IS NULL THEN (SELECT coalesce(max(order_id), 0) FROM purchase_orders)
+            + row_number() OVER (PARTITION BY rule IS NULL ORDER BY seq) END AS order_id
+FROM (SELECT seq, {_ORDER_RULE} AS rule FROM (SELECT DISTINCT * FROM order_intake))
+"""

@@ -102,6 +102,12 @@ def _after(spark: SparkSession, folder: str, now=None):
                 purchase_orders=load_tables(spark, folder, ["purchase_orders"])["purchase_orders"])
 
 
+PREMIUM_SUPPLIERS_AFTER_CHANGES_SQL = C.after_changes_sql(reports.PREMIUM_SUPPLIERS_SQL)
+CATEGORY_AVG_PRICE_AFTER_CHANGES_SQL = C.after_changes_sql(reports.CATEGORY_AVG_PRICE_SQL)
+MEDICINE_STOCK_VALUE_AFTER_CHANGES_SQL = C.after_changes_sql(reports.MEDICINE_STOCK_VALUE_SQL)
+DASHBOARD_AFTER_CHANGES_SQL = C.after_changes_sql(reports.DASHBOARD_COUNTS_SQL)
+
+
 def premium_suppliers_after_changes(spark: SparkSession, folder: str, now=None) -> DataFrame:
     return reports.premium_suppliers(_after(spark, folder, now))
 
