@@ -149,3 +149,32 @@ def refresh_reports(spark: SparkSession, folder: str, out_root=None) -> DataFram
     version = run_version("refresh_reports", new_folder(spark, "run"))
     s.write(version, {name: fn(db) for name, fn in reports.REPORTS.items()})
     return s.version_manifest(version).select(F.col("table_name").alias("report"), "record_count")
+
+
+def _count_sql(label: str, relation: str, column: str = "name") -> str:
+    return f"SELECT '{label}' AS {column}, count(*) AS record_count FROM {relation}"
+
+
+_STORED = ["drug_suppliers", "products", "medicines", "buyers", "purchase_orders", "medicine_log", "admins"]
+
+# The seven tables written and read back: one count per table.
+WRITE_TABLES_SQL = "\nUNION ALL ".join(_count_sql(t, t, "table_name") for t in _STORED)
+SNAPSHOT_FROM_DATABASE_SQL = WRITE_TABLES_SQL
+
+READ_MEDICINES_FROM_DATABASE_SQL = "SELECT medicine_id, m_name, price, product_id FROM medicines"
+CLUSTER_MEDICINES_BY_PRICE_SQL = READ_MEDICINES_FROM_DATABASE_SQL
+CLUSTER_PRODUCTS_BY_CATEGORY_SQL = "SELECT product_id, p_name, category, stock_quantity, supplier_id FROM products"
+CLUSTER_SUPPLIERS_BY_NAME_SQL = "SELECT supplier_id, s_name, contact, s_address FROM drug_suppliers"
+
+_REPORT_SQL = {
+    "supplier_summary": reports.SUPPLIER_SUMMARY_SQL, "premium_suppliers": reports.PREMIUM_SUPPLIERS_SQL,
+    "category_avg_price": reports.CATEGORY_AVG_PRICE_SQL, "low_stock_products": reports.LOW_STOCK_PRODUCTS_SQL,
+    "customer_sales": reports.CUSTOMER_SALES_SQL, "medicine_stock_value": reports.MEDICINE_STOCK_VALUE_SQL,
+    "table_row_counts": reports.TABLE_ROW_COUNTS_SQL,
+}
+
+REGISTER_VIEWS_SQL = "\nUNION ALL ".join(
+    [_count_sql(t, t) for t in _STORED]
+    + [_count_sql(v, f"({_REPORT_SQL[v]})") for v in reports.VIEWS])
+
+REFRESH_REPORTS_SQL = "\nUNION ALL ".join(_count_sql(r, f"({q})", "report") for r, q in _REPORT_SQL.items())
