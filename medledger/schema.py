@@ -113,8 +113,8 @@ BATCHES: dict[str, TableSpec] = {
     ),
 }
 
-# The five business tables of the dashboard, with the labels the row-count
-# procedure gives them, in its order.
+# The five business tables of the dashboard, with the labels of the row-count
+# report, in its order.
 BUSINESS_TABLES: tuple[tuple[str, str, str], ...] = (
     ("medicines", "Medicine", "medicines"),
     ("drug_suppliers", "Supplier", "suppliers"),

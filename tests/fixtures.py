@@ -1,8 +1,8 @@
 """Small hand-made inventories with known results.
 
-The seed inventory is the sample data of the original application; the edge
-inventory is made up for these tests to hit namesakes, NULLs, childless
-parents and thresholds.
+The seed inventory is a tiny sample inventory with results worked out by
+hand; the edge inventory is made up for these tests to hit namesakes, NULLs,
+childless parents and thresholds.
 """
 
 from __future__ import annotations
