@@ -10,24 +10,29 @@ from medledger.sources import read_batch, read_table
 
 
 def hash_passwords(spark: SparkSession, folder: str) -> DataFrame:
+    """The signup batch with each password replaced by its SHA-256 hex digest."""
     return A.hash_passwords(read_batch(spark, folder, "signups").distinct())
 
 
 def verify_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """For each distinct login attempt, whether it matches an account."""
     return A.verify_credentials(read_table(spark, folder, "admins"), read_batch(spark, folder, "login_attempts"))
 
 
 def failed_logins_by_username(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed attempts and the last failure per attempted username, for lock-out review."""
     return A.failed_logins_by_username(read_table(spark, folder, "admins"),
                                        read_batch(spark, folder, "login_attempts"))
 
 
 def signup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every signup: created, or refused with the rule it broke."""
     out = A.signup_outcomes(read_table(spark, folder, "admins"), read_batch(spark, folder, "signups"))
     return out.select("seq", "outcome", "rule", "admin_id")
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Signups whose username is taken by an account or repeats an earlier valid signup."""
     return A.check_unique(read_table(spark, folder, "admins"), read_batch(spark, folder, "signups"))
 
 

@@ -46,10 +46,12 @@ def medicine_change_batch(spark: SparkSession, folder: str, now=None, out_root:
 
 
 def change_outcomes(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """One outcome per distinct change of the batch: applied, no_match or rejected with its rule."""
     return _apply(spark, folder, now)[1].outcomes
 
 
 def medicine_audit_log(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The audit rows the batch adds: the old values of every applied update."""
     return _apply(spark, folder, now)[1].log_rows
 
 
@@ -79,19 +81,23 @@ def update_medicines(spark: SparkSession, folder: str, now=None, out_root: str |
 
 
 def delete_medicines(spark: SparkSession, folder: str) -> DataFrame:
+    """The medicines table without the ids of the batch's valid DELETE rows."""
     db = load_tables(spark, folder, ["medicines"])
     return C.delete_medicines(db, read_batch(spark, folder, "medicine_changes"))
 
 
 def conform_medicine_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw batch in declared order and types, one row per seq, prices as money."""
     return C.conform_changes(read_batch(spark, folder, "medicine_changes"))
 
 
 def check_input_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes breaking the form's limits: ids below 1, negative prices."""
     return checks.input_bound_findings(read_batch(spark, folder, "medicine_changes"))
 
 
 def medicine_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded version of each medicine, oldest first, the current row last."""
     return C.medicine_price_history(load_tables(spark, folder, ["medicines", "medicine_log"]))
 
 
@@ -109,16 +115,20 @@ DASHBOARD_AFTER_CHANGES_SQL = C.after_changes_sql(reports.DASHBOARD_COUNTS_SQL)
 
 
 def premium_suppliers_after_changes(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The premium suppliers report over the medicines table the batch leaves."""
     return reports.premium_suppliers(_after(spark, folder, now))
 
 
 def category_avg_price_after_changes(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The category price means over the medicines table the batch leaves."""
     return reports.category_avg_price(_after(spark, folder, now))
 
 
 def medicine_stock_value_after_changes(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Medicine stock values over the medicines table the batch leaves."""
     return reports.medicine_stock_value(_after(spark, folder, now))
 
 
 def dashboard_after_changes(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The dashboard counts with the medicines count the batch leaves."""
     return reports.dashboard_counts(_after(spark, folder, now))

@@ -20,10 +20,12 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_defaults_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product batch with the declared default stock of 0."""
     return loading.fill_defaults_products(read_batch(spark, folder, "product_intake"))
 
 
 def fill_defaults_orders(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The order batch dated `now`, the declared default of its omitted date."""
     return loading.fill_defaults_orders(read_batch(spark, folder, "order_intake"), batch_time(now))
 
 
@@ -43,21 +45,25 @@ def bulk_load(spark: SparkSession, folder: str, now=None, out_root: str | None =
 
 
 def customer_sales_after_bulk_load(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Customer order counts and spend once the order batch is loaded."""
     db = load_tables(spark, folder, ["buyers", "purchase_orders"])
     new_orders, _ = loading.load_orders(db, read_batch(spark, folder, "order_intake"), batch_time(now))
     return reports.customer_sales(dict(db, purchase_orders=db["purchase_orders"].unionByName(new_orders)))
 
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing required values, over-long text and out-of-range money in the four batches."""
     return checks.check_columns({n: read_batch(spark, folder, n) for n in BATCH_NAMES})
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch rows whose non-NULL reference names no parent row."""
     db = load_tables(spark, folder, ["drug_suppliers", "buyers", "products"])
     return checks.check_foreign_keys(db, {n: read_batch(spark, folder, n) for n in BATCH_NAMES})
 
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored row that breaks a declared constraint."""
     return checks.integrity_audit(load_tables(spark, folder))
 
 

@@ -18,56 +18,69 @@ def _db(spark: SparkSession, folder: str, *names: str):
 
 
 def list_medicines(spark: SparkSession, folder: str) -> DataFrame:
+    """All medicines with their four stored columns, as the medicine page lists them."""
     return reports.list_medicines(_db(spark, folder, "medicines"))
 
 
 def count_records(spark: SparkSession, folder: str, table: str = "medicines") -> DataFrame:
+    """The number of rows of one named inventory table; an unknown name is an error."""
     if table not in TABLES:
         raise ValueError(f"unknown table {table!r}; known: {sorted(TABLES)}")
     return reports.count_records({table: read_table(spark, folder, table)}, table)
 
 
 def dashboard_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The five dashboard counts in one row: medicines, suppliers, products, customers, orders."""
     return reports.dashboard_counts(
         _db(spark, folder, "medicines", "drug_suppliers", "products", "buyers", "purchase_orders"))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the five business tables as five labelled rows."""
     return reports.table_row_counts(
         _db(spark, folder, "medicines", "drug_suppliers", "products", "buyers", "purchase_orders"))
 
 
 def supplier_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Products per supplier name, namesakes merged ignoring case and accents."""
     return reports.supplier_summary(_db(spark, folder, "products", "drug_suppliers"))
 
 
 def premium_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier name, its products that have a medicine priced above the mean price."""
     return reports.premium_suppliers(_db(spark, folder, "products", "drug_suppliers", "medicines"))
 
 
 def category_avg_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean medicine price per product category, rounded half up to six places."""
     return reports.category_avg_price(_db(spark, folder, "products", "medicines"))
 
 
 def low_stock_products(spark: SparkSession, folder: str, threshold: int = 50) -> DataFrame:
+    """Products whose known stock is strictly below `threshold`, for reordering."""
     return reports.low_stock_products(_db(spark, folder, "products"), threshold)
 
 
 def customer_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count and spend for every customer, customers without orders included."""
     return reports.customer_sales(_db(spark, folder, "buyers", "purchase_orders"))
 
 
 def medicine_stock_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each medicine valued at its product's whole stock."""
     return reports.medicine_stock_value(_db(spark, folder, "medicines", "products"))
 
 
 def supplier_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier names the reports merge: groups of two or more rows equal ignoring case and accents."""
     return reports.supplier_name_groups(_db(spark, folder, "drug_suppliers"))
 
 
 def category_stock_summary(spark: SparkSession, folder: str, threshold: int = 50) -> DataFrame:
+    """Products, stock units and low-stock products per category, for restocking."""
     return reports.category_stock_summary(_db(spark, folder, "products"), threshold)
 
 
 def orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and spend per calendar month of the order date."""
     return reports.orders_by_month(_db(spark, folder, "purchase_orders"))

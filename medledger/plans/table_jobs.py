@@ -67,18 +67,22 @@ def _cascade(spark, folder, table, tables, ids, out_root) -> DataFrame:
 
 
 def cascade_delete_suppliers(spark: SparkSession, folder: str, ids=DEFAULT_SUPPLIER_IDS, out_root=None) -> DataFrame:
+    """Deletes suppliers with their products and those products' medicines; lists what went."""
     return _cascade(spark, folder, "drug_suppliers", ["drug_suppliers", "products", "medicines"], ids, out_root)
 
 
 def cascade_delete_products(spark: SparkSession, folder: str, ids=DEFAULT_PRODUCT_IDS, out_root=None) -> DataFrame:
+    """Deletes products with their medicines; lists what went."""
     return _cascade(spark, folder, "products", ["products", "medicines"], ids, out_root)
 
 
 def cascade_delete_customers(spark: SparkSession, folder: str, ids=DEFAULT_CUSTOMER_IDS, out_root=None) -> DataFrame:
+    """Deletes customers with their orders; lists what went."""
     return _cascade(spark, folder, "buyers", ["buyers", "purchase_orders"], ids, out_root)
 
 
 def cascade_delete_dry_run(spark: SparkSession, folder: str, ids=DEFAULT_SUPPLIER_IDS) -> DataFrame:
+    """How many rows deleting the suppliers would remove from each table, changing nothing."""
     db = load_tables(spark, folder, ["drug_suppliers", "products", "medicines"])
     return cascade.cascade_dry_run(db, "drug_suppliers", ids)
 
@@ -90,14 +94,17 @@ def _clustered(spark, folder, table, column, out_root) -> DataFrame:
 
 
 def cluster_medicines_by_price(spark: SparkSession, folder: str, out_root=None) -> DataFrame:
+    """Medicines rewritten sorted by price in files with disjoint price ranges."""
     return _clustered(spark, folder, "medicines", "price", out_root)
 
 
 def cluster_products_by_category(spark: SparkSession, folder: str, out_root=None) -> DataFrame:
+    """Products rewritten sorted by category in files with disjoint ranges."""
     return _clustered(spark, folder, "products", "category", out_root)
 
 
 def cluster_suppliers_by_name(spark: SparkSession, folder: str, out_root=None) -> DataFrame:
+    """Suppliers rewritten sorted by name in files with disjoint ranges."""
     return _clustered(spark, folder, "drug_suppliers", "s_name", out_root)
 
 
