@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from medledger.operators import changes as C
 from medledger.operators import checks, reports
 from medledger.plans.common import batch_time, run_version, store
+from medledger.schema import TABLES
 from medledger.sources import load_tables, read_batch
 
 
@@ -35,14 +36,15 @@ def medicine_change_batch(spark: SparkSession, folder: str, now=None, out_root:
     now = batch_time(now)
     version = run_version("medicine_change_batch", folder, now.isoformat())
     s = store(spark, "inventory", out_root)
-    if s.published(version) is None:
+    paths = s.published(version)
+    if paths is None:
         db, r = _apply(spark, folder, now)
-        s.write(version, {
+        paths = s.write(version, {
             "medicines": r.medicines,
             "medicine_log": db["medicine_log"].unionByName(r.log_rows),
             "change_outcomes": r.outcomes,
-        }, note="medicine_changes")
-    return s.read(version, "medicines")
+        }, note="medicine_changes", known_unpublished=True)
+    return spark.read.schema(TABLES["medicines"].schema).parquet(paths["medicines"])
 
 
 def change_outcomes(spark: SparkSession, folder: str, now=None) -> DataFrame:

@@ -76,6 +76,17 @@ class VersionStore:
             raise KeyError(f"{table!r} is not published in version {version!r}")
         return self.spark.read.parquet(paths[table])
 
+    def _read_back_counts(self, paths: Mapping[str, str]) -> dict[str, int]:
+        """Row counts of the written tables as read back, all in one job."""
+        parts = [self.spark.read.parquet(p).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n")
+                 for t, p in paths.items()]
+        if not parts:
+            return {}
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return {r.t: int(r.n) for r in out.collect()}
+
     def write(self, version: str, tables: Mapping[str, DataFrame], note: str = "",
               known_unpublished: bool = False) -> dict[str, str]:
         """Writes all tables under a new attempt folder, then publishes them together.
@@ -91,12 +102,12 @@ class VersionStore:
             return done
         attempt = uuid.uuid4().hex
         base = f"{self.root}/{version}/{attempt}"
-        paths, counts = {}, {}
+        paths = {}
         for name, df in tables.items():
             path = f"{base}/{name}"
             df.write.mode("errorifexists").parquet(path)
             paths[name] = path
-            counts[name] = self.spark.read.parquet(path).count()
+        counts = self._read_back_counts(paths)
         rows = [(version, attempt, n, counts[n], paths[n], note) for n in tables]
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("errorifexists")
          .parquet(f"{self.manifest_root}/{version}.{attempt}"))
