@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from medledger.functions import code_points, to_money
-from medledger.operators.ordering import ROWS_PER_BUCKET, layout_of, positions, previous_values
+from medledger.operators.ordering import ROWS_PER_BUCKET, Splits, positions, previous_values, splits_for
 from medledger.operators.reports import DUCK_MONEY
 from medledger.session import cut_lineage
 
@@ -101,7 +101,7 @@ def resolve(
     changes: DataFrame,
     id_high_water: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    layout: tuple[int, int] | None = None,
+    splits: Splits | None = None,
 ) -> DataFrame:
     """Every distinct change with its outcome, as if applied one by one in seq order.
 
@@ -115,7 +115,7 @@ def resolve(
 
     ins = c.where((F.col("op") == "INSERT") & valid)
     applied_ins = positions(ins.where(F.col("post_rule").isNull()), "seq", out="_rank",
-                            rows_per_bucket=rows_per_bucket, layout=layout)
+                            rows_per_bucket=rows_per_bucket, splits=splits)
     applied_ins = applied_ins.withColumn("medicine_id", F.lit(hw) + F.col("_rank")).drop("_rank")
     rejected_ins = ins.where(F.col("post_rule").isNotNull()).withColumn(
         "medicine_id", F.lit(None).cast(LongType()))
@@ -181,13 +181,11 @@ def apply_changes(
     stats = medicines.sparkSession.range(1).select(
         medicines.select(F.max("medicine_id")).scalar().alias("hw"),
         log_top.alias("log_hw"),
-        changes.select(F.min("seq")).scalar().alias("lo"),
-        changes.select(F.max("seq")).scalar().alias("hi"),
         changes.select(F.count("seq")).scalar().alias("n")).first()
     hw = int(stats.hw or 0) if id_high_water is None else id_high_water
     log_hw = int(stats.log_hw or 0) if log_high_water is None else log_high_water
-    layout = layout_of(stats.lo, stats.hi, stats.n, rows_per_bucket)
-    resolved = resolve(medicines, db["products"], changes, hw, rows_per_bucket, layout)
+    splits = splits_for(changes, "seq", stats.n, rows_per_bucket)
+    resolved = resolve(medicines, db["products"], changes, hw, rows_per_bucket, splits)
     if materialize:
         resolved = cut_lineage(resolved)
 
@@ -205,8 +203,8 @@ def apply_changes(
                      for v in VALUES]))
 
     with_old = previous_values(updates, "medicine_id", "seq", VALUES, base=base, out="_old",
-                               rows_per_bucket=rows_per_bucket, layout=layout)
-    ranked = positions(with_old, "seq", out="_rank", rows_per_bucket=rows_per_bucket, layout=layout)
+                               rows_per_bucket=rows_per_bucket, splits=splits)
+    ranked = positions(with_old, "seq", out="_rank", rows_per_bucket=rows_per_bucket, splits=splits)
     log_rows = ranked.select(
         (F.lit(log_hw) + F.col("_rank")).alias("log_id"),
         F.lit("UPDATE").alias("action_type"),

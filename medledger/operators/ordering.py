@@ -4,17 +4,20 @@ Two primitives need rows in order: the dense position of a row in a batch
 (for generated ids and version numbers) and the previous row of the same key
 (for the audit trail's old values). A window over a whole table, or over one
 hot key, would run in a single task. Both primitives instead cut the ordering
-column into buckets of bounded width, work inside each (key, bucket) with a
-window, and carry across buckets through a small per-bucket summary:
+column into buckets, work inside each (key, bucket) with a window, and carry
+across buckets through a small per-bucket summary:
 
 * positions: count rows per (key, bucket), turn the counts into running
   offsets, and add the row number inside the bucket;
 * previous row: take the lag inside the bucket; the first row of a bucket
   takes the last row of the key's nearest earlier bucket.
 
-The bucket width comes from the batch itself, `ceil(range / (rows / target))`,
-so a dense ordering column gives about `target` rows per bucket and at most
-`rows / target` buckets per key, however hot the key.
+Buckets hold equal numbers of rows, whatever the distribution of the ordering
+column: their split points are approximate quantiles (`percentile_approx`, a
+bounded sketch), and Spark ML's `Bucketizer` places each row by binary search.
+A batch of at most `rows_per_bucket` rows is one bucket and needs neither.
+So a bucket has about `rows_per_bucket` rows and a key at most
+`rows / rows_per_bucket` buckets, however hot the key or clustered the values.
 """
 
 from __future__ import annotations
@@ -22,30 +25,48 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1 << 20
 
 _B = "_bucket"
 
+Splits = list[float]
 
-def layout_of(lo, hi, n, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[int, int]:
-    """(lowest value, width) of buckets over `n` values spanning [lo, hi]."""
-    if not n:
-        return 0, 1
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    return int(lo), max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
 
+def splits_for(df: DataFrame, order: str, n: int | None = None,
+               rows_per_bucket: int = ROWS_PER_BUCKET) -> Splits:
+    """Split points cutting the values of `order` in `df` into equal-count buckets.
 
-def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[int, int]:
-    """(lowest value, width) of the buckets for `order` over the rows of `df`."""
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
-    return layout_of(lo, hi, n, rows_per_bucket)
-
-
-def _bucket(order: str, lo: int, width: int) -> Column:
-    return F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
+    `n` is the number of rows if already known. The split list always starts
+    at -inf and ends at +inf; two entries mean a single bucket.
+    """
+    if n is None:
+        n = df.agg(F.count(order)).first()[0]
+    buckets = max(1, math.ceil((n or 0) / rows_per_bucket))
+    if buckets == 1:
+        return [-math.inf, math.inf]
+    probs = [i / buckets for i in range(1, buckets)]
+    accuracy = max(10_000, 20 * buckets)
+    qs = df.agg(F.percentile_approx(F.col(order), probs, accuracy)).first()[0] or []
+    inner = sorted({float(q) for q in qs if q is not None})
+    return [-math.inf, *inner, math.inf]
+
+
+def with_bucket(df: DataFrame, order: str, splits: Splits) -> DataFrame:
+    """Adds `_bucket`, the index of the bucket holding each row's `order` value.
+
+    The index never decreases as `order` grows (the conversion to double for
+    the search keeps order), which is all the primitives rely on.
+    """
+    if len(splits) <= 2:
+        return df.withColumn(_B, F.lit(0).cast("long"))
+    tmp = "_order_value"
+    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=_B, handleInvalid="keep")
+    return (b.transform(df.withColumn(tmp, F.col(order).cast("double")))
+            .withColumn(_B, F.col(_B).cast("long")).drop(tmp))
 
 
 def positions(
@@ -54,22 +75,22 @@ def positions(
     keys: Sequence[str] = (),
     out: str = "position",
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    layout: tuple[int, int] | None = None,
+    splits: Splits | None = None,
 ) -> DataFrame:
     """Adds `out`: the 1-based position of each row among rows of equal `keys`,
     in ascending `order`. `order` must be non-NULL and unique within the keys.
-    Independent of partitioning and file layout. `layout` is a (lowest value,
-    width) pair from `bucket_width` over a superset of the rows, to share one
-    measurement between several steps of a job.
+    Independent of partitioning and file layout. `splits` from `splits_for`
+    over a superset of the rows lets several steps of a job share one
+    measurement.
     """
     keys = list(keys)
-    lo, width = layout or bucket_width(df, order, rows_per_bucket)
-    with_b = df.withColumn(_B, _bucket(order, lo, width))
+    splits = splits if splits is not None else splits_for(df, order, rows_per_bucket=rows_per_bucket)
+    with_b = with_bucket(df, order, splits)
     counts = with_b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, _B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if not keys:
-        # one row per bucket, at most rows / rows_per_bucket rows: a proven small side
+        # one row per bucket, at most len(splits) - 1 rows: a proven small side
         offsets = F.broadcast(offsets)
     inside = Window.partitionBy(*keys, _B).orderBy(order)
     return (with_b.withColumn("_rn", F.row_number().over(inside))
@@ -86,15 +107,15 @@ def previous_values(
     base: DataFrame | None = None,
     out: str = "previous",
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    layout: tuple[int, int] | None = None,
+    splits: Splits | None = None,
 ) -> DataFrame:
     """Adds struct column `out`: the `values` of the previous event of the same
     `key` in ascending `order`; for a key's first event, the key's row in `base`
     (one row per key holding `key` and `values`), else NULL.
     """
     values = list(values)
-    lo, width = layout or bucket_width(events, order, rows_per_bucket)
-    ev = events.withColumn(_B, _bucket(order, lo, width)).withColumn("_v", F.struct(*values))
+    splits = splits if splits is not None else splits_for(events, order, rows_per_bucket=rows_per_bucket)
+    ev = with_bucket(events, order, splits).withColumn("_v", F.struct(*values))
     inside = Window.partitionBy(key, _B).orderBy(order)
     ev = (ev.withColumn("_prev", F.lag("_v").over(inside))
           .withColumn("_last", F.lead(order).over(inside).isNull()))
