@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from medledger.functions import code_points, fold, to_money
+from medledger.functions import code_points, to_money
+from medledger.operators.folding import spelling_labels, with_label
 from medledger.operators.reports import DUCK_FOLD, DUCK_MONEY
 from medledger.schema import TABLES
 
@@ -165,10 +166,11 @@ def integrity_audit(db: Db) -> DataFrame:
             F.lit(key).alias("column_name"), F.lit("unique").alias("rule")))
 
         for c in spec.folded_unique:
-            exact = t.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-            dup = (exact.groupBy(fold(c).alias("_k")).agg(F.sum("_n").alias("_n"))
-                   .where("_n > 1").select("_k"))
-            add(t.join(dup, fold(c) == F.col("_k"), "left_semi").select(
+            labels = spelling_labels(t.select(c), name=c)
+            labelled = with_label(t, labels, name=c)
+            dup = (labelled.where(F.col("_label").isNotNull()).groupBy("_label")
+                   .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_label"))
+            add(labelled.join(dup, "_label", "left_semi").select(
                 F.lit(name).alias("table_name"), F.col(key).cast(LongType()).alias("row_id"),
                 F.lit(c).alias("column_name"), F.lit("unique").alias("rule")))
 
