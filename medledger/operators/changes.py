@@ -279,7 +279,8 @@ WHERE medicine_id NOT IN (SELECT medicine_id FROM medicine_changes WHERE op = 'D
 """
 
 MEDICINE_PRICE_HISTORY_SQL = """
-WITH v AS (SELECT medicine_id, m_name, price, product_id, action_time AS replaced_at, 0 AS k, log_id AS o
+WITH v AS (SELECT medicine_id, m_name, price, product_id, action_time AT TIME ZONE 'UTC' AS replaced_at,
+                  0 AS k, log_id AS o
            FROM medicine_log WHERE medicine_id IS NOT NULL
            UNION ALL
            SELECT medicine_id, m_name, price, product_id, NULL, 1, 0 FROM medicines)
