@@ -2,7 +2,7 @@
 
 Spark writes of separate tables are not atomic together. A `VersionStore`
 writes each attempt under a fresh folder, `<root>/<version>/<attempt>/<table>`,
-and publishes it by writing a small manifest under `<root>/_published/<version>.<attempt>` last.
+and publishes it by writing a small manifest under `<root>/_published/<version>/<attempt>` last.
 Readers resolve a version through the manifest, so they never see a partial
 set. Nothing is overwritten or deleted: a rerun after a stop writes a new
 attempt, and an abandoned attempt stays unpublished. The manifest records the
@@ -43,18 +43,23 @@ class VersionStore:
 
     def manifest(self) -> DataFrame | None:
         """Every published table of every version, or None before the first publish."""
+        return self._read_manifest(self.manifest_root)
+
+    def _read_manifest(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_MANIFEST).parquet(f"{self.manifest_root}/*")
+            return (self.spark.read.schema(_MANIFEST).option("recursiveFileLookup", "true")
+                    .parquet(path))
         except AnalysisException:
             return None
 
     def version_manifest(self, version: str) -> DataFrame | None:
-        """The manifest rows of one version (every attempt that published it), or None."""
-        try:
-            m = self.spark.read.schema(_MANIFEST).parquet(f"{self.manifest_root}/{version}.*")
-        except AnalysisException:
-            return None
-        return m.where(F.col("version") == version)
+        """The manifest rows of one version (every attempt that published it), or None.
+
+        Reads that version's own folder only, so the lookup costs the same
+        however many versions exist.
+        """
+        m = self._read_manifest(f"{self.manifest_root}/{version}")
+        return None if m is None else m.where(F.col("version") == version)
 
     def published(self, version: str) -> dict[str, str] | None:
         """Table name to path for a published version, or None if it is not published.
@@ -110,7 +115,7 @@ class VersionStore:
         counts = self._read_back_counts(paths)
         rows = [(version, attempt, n, counts[n], paths[n], note) for n in tables]
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("errorifexists")
-         .parquet(f"{self.manifest_root}/{version}.{attempt}"))
+         .parquet(f"{self.manifest_root}/{version}/{attempt}"))
         return paths
 
 
