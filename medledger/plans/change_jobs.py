@@ -7,6 +7,8 @@ compute one of its outputs, or a report over its result, without writing.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,14 @@ def medicine_change_batch(spark: SparkSession, folder: str, now=None, out_root:
     paths = s.published(version)
     if paths is None:
         db, r = _apply(spark, folder, now)
+        # the id marks travel with the version, so a later batch never reuses
+        # the id of a medicine this batch inserted and deleted
+        marks = json.dumps({"id_high_water": r.id_high_water, "log_high_water": r.log_high_water})
         paths = s.write(version, {
             "medicines": r.medicines,
             "medicine_log": db["medicine_log"].unionByName(r.log_rows),
             "change_outcomes": r.outcomes,
-        }, note="medicine_changes", known_unpublished=True)
+        }, note=marks, known_unpublished=True)
     return spark.read.schema(TABLES["medicines"].schema).parquet(paths["medicines"])
 
 
