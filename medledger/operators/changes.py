@@ -47,7 +47,12 @@ OUTCOME_COLUMNS = ["seq", "outcome", "rule", "medicine_id"]
 
 
 def timestamp_literal(now) -> Column:
-    """A timestamp literal fixed once per run; naive datetimes are taken as UTC."""
+    """A timestamp literal fixed once per run; naive datetimes are taken as UTC.
+
+    None gives a NULL timestamp, for batches that write no timed rows.
+    """
+    if now is None:
+        return F.lit(None).cast(TimestampType())
     if isinstance(now, str):
         return F.lit(now).cast(TimestampType())
     if isinstance(now, dt.datetime) and now.tzinfo is None:
@@ -232,7 +237,7 @@ def only_op(changes: DataFrame, op: str) -> DataFrame:
 
 def insert_medicines(db: Db, changes: DataFrame, now=None, **kw) -> tuple[DataFrame, DataFrame]:
     """(accepted rows under fresh ids, rejected inserts with their rule)."""
-    r = apply_changes(db, only_op(changes, "INSERT"), now or dt.datetime(1970, 1, 1), **kw)
+    r = apply_changes(db, only_op(changes, "INSERT"), now, **kw)
     done = r.resolved
     return (done.where(F.col("outcome") == "applied").select(MEDICINE_COLUMNS),
             done.where(F.col("outcome") == "rejected").select("seq", "rule"))
