@@ -264,11 +264,11 @@ def medicine_price_history(db: Db, rows_per_bucket: int = ROWS_PER_BUCKET) -> Da
     """
     log = db["medicine_log"].where(F.col("medicine_id").isNotNull()).select(
         "medicine_id", *VALUES, F.col("action_time").alias("replaced_at"), F.col("log_id").alias("_order"))
+    # the current row sorts after every log row: one past the largest log_id
+    after_log = F.coalesce(db["medicine_log"].select(F.max("log_id")).scalar(), F.lit(0)) + F.lit(1)
     current = db["medicines"].select(
         "medicine_id", *VALUES, F.lit(None).cast(TimestampType()).alias("replaced_at"),
-        F.lit(None).cast(LongType()).alias("_order"))
-    top = db["medicine_log"].agg(F.max("log_id")).first()[0]
-    current = current.withColumn("_order", F.lit((top or 0) + 1).cast(LongType()))
+        after_log.cast(LongType()).alias("_order"))
     versions = positions(log.unionByName(current), "_order", keys=["medicine_id"], out="version",
                          rows_per_bucket=rows_per_bucket)
     return versions.select("medicine_id", F.col("version").cast("int"), *VALUES, "replaced_at")
