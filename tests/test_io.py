@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from medledger.plans import table_jobs
 from medledger.schema import TABLES
 from medledger.sources import load_tables
-from medledger.sources.jdbc import ParquetSource, key_slices
+from medledger.sources.jdbc import key_slices
 from medledger.sources.layout import file_ranges, write_clustered
 from medledger.sources.versioned import VersionStore
 
