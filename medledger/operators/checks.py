@@ -76,6 +76,8 @@ def check_columns(batches: Db) -> DataFrame:
         parts.append(("signups", b, [
             _finding("username", text_rule("username", 50, True)),
             _finding("password", text_rule("password", None, True))]))
+    if not parts:
+        raise ValueError(f"no batch to check among {sorted(batches)}")
     out = None
     for source, df, findings in parts:
         f = _explode_findings(df.withColumn("source", F.lit(source)), ["source", "seq"], findings)
@@ -111,6 +113,8 @@ def check_foreign_keys(db: Db, batches: Db) -> DataFrame:
             F.lit(source).alias("source"), "seq", F.lit(column).alias("column_name"),
             F.col(column).cast(LongType()).alias("value"))
         out = found if out is None else out.unionByName(found)
+    if out is None:
+        raise ValueError(f"no batch with references among {sorted(batches)}")
     return out
 
 
