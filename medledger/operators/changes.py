@@ -131,13 +131,14 @@ def resolve(
     births = (medicines.select("medicine_id", F.lit(None).cast(LongType()).alias("birth_seq"))
               .unionByName(applied_ins.select("medicine_id", F.col("seq").alias("birth_seq")))
               .withColumn("_born", F.lit(True)))
-    targets = c.where(F.col("op").isin("UPDATE", "DELETE") & valid).join(births, "medicine_id", "left")
-    born = F.col("_born").isNotNull() & (F.col("birth_seq").isNull() | (F.col("birth_seq") < F.col("seq")))
-    targets = targets.withColumn("_alive_from", born)
-    deaths = (targets.where((F.col("op") == "DELETE") & F.col("_alive_from"))
+    born = F.col("birth_seq").isNull() | (F.col("birth_seq") < F.col("seq"))
+    deaths = (c.where((F.col("op") == "DELETE") & valid).select("medicine_id", "seq").join(births, "medicine_id").where(born)
               .groupBy("medicine_id").agg(F.min("seq").alias("_death")))
-    targets = targets.join(deaths, "medicine_id", "left")
-    present = F.col("_alive_from") & (F.col("_death").isNull() | (F.col("seq") <= F.col("_death")))
+    # One stored row per medicine leaves a single join for the changes, whose
+    # partitions adaptive execution can split when one medicine has most of them.
+    lives = cut_lineage(births.join(deaths, "medicine_id", "left"), "medicine-lives")
+    targets = c.where(F.col("op").isin("UPDATE", "DELETE") & valid).join(lives, "medicine_id", "left")
+    present = F.col("_born").isNotNull() & born & (F.col("_death").isNull() | (F.col("seq") <= F.col("_death")))
     targets = (targets
                .withColumn("outcome", F.when(~present, F.lit("no_match"))
                            .when((F.col("op") == "UPDATE") & F.col("post_rule").isNotNull(), F.lit("rejected"))
@@ -258,11 +259,12 @@ def medicine_price_history(db: Db, rows_per_bucket: int = ROWS_PER_BUCKET) -> Da
     """Every recorded version of each medicine: its log rows by log_id, then the current row.
 
     A log row holds the values before an update, so it is a version of its
-    medicine that was replaced at the row's action_time. Version numbers come
+    medicine that was replaced at the row's action_time. Rows without a
+    medicine_id are numbered as one medicine. Version numbers come
     from `ordering.positions` per medicine, which stays parallel for a
     medicine logged very often.
     """
-    log = db["medicine_log"].where(F.col("medicine_id").isNotNull()).select(
+    log = db["medicine_log"].select(
         "medicine_id", *VALUES, F.col("action_time").alias("replaced_at"), F.col("log_id").alias("_order"))
     # the current row sorts after every log row: one past the largest log_id
     after_log = F.coalesce(db["medicine_log"].select(F.max("log_id")).scalar(), F.lit(0)) + F.lit(1)
@@ -286,7 +288,7 @@ WHERE medicine_id NOT IN (SELECT medicine_id FROM medicine_changes WHERE op = 'D
 MEDICINE_PRICE_HISTORY_SQL = """
 WITH v AS (SELECT medicine_id, m_name, price, product_id, action_time AT TIME ZONE 'UTC' AS replaced_at,
                   0 AS k, log_id AS o
-           FROM medicine_log WHERE medicine_id IS NOT NULL
+           FROM medicine_log
            UNION ALL
            SELECT medicine_id, m_name, price, product_id, NULL, 1, 0 FROM medicines)
 SELECT medicine_id, CAST(row_number() OVER (PARTITION BY medicine_id ORDER BY k, o) AS INTEGER) AS version,

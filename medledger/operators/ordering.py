@@ -85,18 +85,24 @@ def positions(
     """
     keys = list(keys)
     splits = splits if splits is not None else splits_for(df, order, rows_per_bucket=rows_per_bucket)
+    if len(splits) <= 2:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(order)).cast("long"))
     with_b = with_bucket(df, order, splits)
     counts = with_b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, _B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    names = [f"_key{i}" for i in range(len(keys))]
+    offsets = counts.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(_B).alias("_bucket_of_offset"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if not keys:
         # one row per bucket, at most len(splits) - 1 rows: a proven small side
         offsets = F.broadcast(offsets)
+    on = F.col(_B) == F.col("_bucket_of_offset")
+    for k, n in zip(keys, names):  # rows without a key are numbered together
+        on = on & F.col(k).eqNullSafe(F.col(n))
     inside = Window.partitionBy(*keys, _B).orderBy(order)
     return (with_b.withColumn("_rn", F.row_number().over(inside))
-            .join(offsets, [*keys, _B])
+            .join(offsets, on)
             .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long"))
-            .drop(_B, "_rn", "_offset"))
+            .drop("_rn", "_offset", _B, "_bucket_of_offset", *names))
 
 
 def previous_values(
@@ -119,10 +125,13 @@ def previous_values(
     inside = Window.partitionBy(key, _B).orderBy(order)
     ev = (ev.withColumn("_prev", F.lag("_v").over(inside))
           .withColumn("_last", F.lead(order).over(inside).isNull()))
-    carry = (ev.where("_last").select(key, _B, "_v")
-             .withColumn("_carry", F.lag("_v").over(Window.partitionBy(key).orderBy(_B)))
-             .select(key, _B, "_carry"))
-    ev = ev.join(carry, [key, _B], "left")
+    if len(splits) <= 2:
+        ev = ev.withColumn("_carry", F.col("_prev"))
+    else:
+        carry = (ev.where("_last").select(key, _B, "_v")
+                 .withColumn("_carry", F.lag("_v").over(Window.partitionBy(key).orderBy(_B)))
+                 .select(key, _B, "_carry"))
+        ev = ev.join(carry, [key, _B], "left")
     prev = [F.col("_prev"), F.col("_carry")]
     if base is not None:
         ev = ev.join(base.select(key, F.struct(*values).alias("_base")), key, "left")

@@ -36,7 +36,7 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     return A.check_unique(read_table(spark, folder, "admins"), read_batch(spark, folder, "signups"))
 
 
-def add_admins(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+def add_admins(spark: SparkSession, folder: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Creates accounts from the signups; publishes the grown admins table and the outcomes.
 
     Returns the new account rows as published (digests only).
@@ -44,7 +44,7 @@ def add_admins(spark: SparkSession, folder: str, out_root: str | None = None) ->
     admins = read_table(spark, folder, "admins")
     new, outcomes = A.add_admins(admins, read_batch(spark, folder, "signups"))
     s = store(spark, "accounts", out_root)
-    paths = s.write(run_version("add_admins", folder), {
+    paths = s.write(run_version("add_admins", run_id), {
         "admins": admins.unionByName(new),
         "new_admins": new,
         "signup_outcomes": outcomes,

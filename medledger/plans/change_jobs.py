@@ -27,16 +27,16 @@ def _apply(spark: SparkSession, folder: str, now=None, ops=None):
     return db, C.apply_changes(db, ch, batch_time(now))
 
 
-def medicine_change_batch(spark: SparkSession, folder: str, now=None, out_root: str | None = None) -> DataFrame:
+def medicine_change_batch(spark: SparkSession, folder: str, now=None, out_root: str | None = None,
+                          run_id: str | None = None) -> DataFrame:
     """Applies the folder's medicine_changes and publishes medicines, log and outcomes.
 
-    The version name is derived from the input folder and `now`, so a rerun
-    after a stop with the same arguments either finishes the unpublished run
-    anew or finds the published one, and never applies a change twice.
+    A rerun after a stop passes the same `run_id`: it either finishes the
+    unpublished run anew or finds the published one, and never applies a change twice.
     Returns the new medicines table as published.
     """
     now = batch_time(now)
-    version = run_version("medicine_change_batch", folder, now.isoformat())
+    version = run_version("medicine_change_batch", run_id)
     s = store(spark, "inventory", out_root)
     paths = s.published(version)
     if paths is None:
@@ -62,11 +62,12 @@ def medicine_audit_log(spark: SparkSession, folder: str, now=None) -> DataFrame:
     return _apply(spark, folder, now)[1].log_rows
 
 
-def insert_medicines(spark: SparkSession, folder: str, now=None, out_root: str | None = None) -> DataFrame:
+def insert_medicines(spark: SparkSession, folder: str, now=None, out_root: str | None = None,
+                     run_id: str | None = None) -> DataFrame:
     """Appends the valid INSERT rows under fresh ids; publishes the table and the rejects."""
     db, r = _apply(spark, folder, now, ops=["INSERT"])
     s = store(spark, "inserts", out_root)
-    version = run_version("insert_medicines", folder)
+    version = run_version("insert_medicines", run_id)
     s.write(version, {
         "medicines": r.medicines,
         "rejected": r.resolved.where(F.col("outcome") == "rejected").select("seq", "rule"),
@@ -74,12 +75,13 @@ def insert_medicines(spark: SparkSession, folder: str, now=None, out_root: str |
     return r.resolved.where(F.col("outcome") == "applied").select(C.MEDICINE_COLUMNS)
 
 
-def update_medicines(spark: SparkSession, folder: str, now=None, out_root: str | None = None) -> DataFrame:
+def update_medicines(spark: SparkSession, folder: str, now=None, out_root: str | None = None,
+                     run_id: str | None = None) -> DataFrame:
     """Applies the UPDATE rows; publishes the table and the log with one row per valid update."""
     now = batch_time(now)
     db, r = _apply(spark, folder, now, ops=["UPDATE"])
     s = store(spark, "updates", out_root)
-    version = run_version("update_medicines", folder, now.isoformat())
+    version = run_version("update_medicines", run_id)
     paths = s.write(version, {
         "medicines": r.medicines,
         "medicine_log": db["medicine_log"].unionByName(r.log_rows),

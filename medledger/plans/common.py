@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +25,10 @@ def store(spark: SparkSession, name: str, root: str | None = None) -> VersionSto
     return VersionStore(spark, root or f"{work_root(spark)}/medledger/{name}")
 
 
-def run_version(*parts) -> str:
-    """A version name derived from the run's inputs, so a rerun finds its own output."""
-    import hashlib
-    return hashlib.sha256("|".join(str(p) for p in parts).encode()).hexdigest()[:20]
+def run_version(job: str, run_id: str | None = None) -> str:
+    """The version name of one run: new unless the caller names the run.
+
+    A caller that restarts a stopped run passes the same `run_id`, which then
+    finds what the run has published. Two runs over one folder are two versions.
+    """
+    return f"{job}-{run_id or uuid.uuid4().hex}"

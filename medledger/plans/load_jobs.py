@@ -29,7 +29,7 @@ def fill_defaults_orders(spark: SparkSession, folder: str, now=None) -> DataFram
     return loading.fill_defaults_orders(read_batch(spark, folder, "order_intake"), batch_time(now))
 
 
-def bulk_load(spark: SparkSession, folder: str, now=None, out_root: str | None = None) -> DataFrame:
+def bulk_load(spark: SparkSession, folder: str, now=None, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Loads product_intake and order_intake; publishes the grown tables and the outcomes.
 
     Returns one outcome per distinct batch row, as published.
@@ -39,7 +39,7 @@ def bulk_load(spark: SparkSession, folder: str, now=None, out_root: str | None =
     batches = {n: read_batch(spark, folder, n) for n in ("product_intake", "order_intake")}
     tables, outcomes = loading.bulk_load(db, batches, now)
     s = store(spark, "bulk_load", out_root)
-    paths = s.write(run_version("bulk_load", folder, now.isoformat()),
+    paths = s.write(run_version("bulk_load", run_id),
                     dict(tables, bulk_load_outcomes=outcomes))
     return spark.read.parquet(paths["bulk_load_outcomes"])
 

@@ -57,28 +57,31 @@ UNION ALL SELECT 'purchase_orders', order_id FROM purchase_orders WHERE customer
 
 
 
-def _cascade(spark, folder, table, tables, ids, out_root) -> DataFrame:
+def _cascade(spark, folder, table, tables, ids, out_root, run_id) -> DataFrame:
     db = load_tables(spark, folder, tables)
     remaining, removed = cascade.cascade_delete(db, table, ids)
     s = store(spark, "cascade", out_root)
-    paths = s.write(run_version("cascade", folder, table, sorted(set(ids)) if not isinstance(ids, DataFrame) else "df"),
+    paths = s.write(run_version("cascade", run_id),
                     dict(remaining, removed_rows=removed))
     return spark.read.parquet(paths["removed_rows"])
 
 
-def cascade_delete_suppliers(spark: SparkSession, folder: str, ids=DEFAULT_SUPPLIER_IDS, out_root=None) -> DataFrame:
+def cascade_delete_suppliers(spark: SparkSession, folder: str, ids=DEFAULT_SUPPLIER_IDS, out_root=None,
+                             run_id: str | None = None) -> DataFrame:
     """Deletes suppliers with their products and those products' medicines; lists what went."""
-    return _cascade(spark, folder, "drug_suppliers", ["drug_suppliers", "products", "medicines"], ids, out_root)
+    return _cascade(spark, folder, "drug_suppliers", ["drug_suppliers", "products", "medicines"], ids, out_root, run_id)
 
 
-def cascade_delete_products(spark: SparkSession, folder: str, ids=DEFAULT_PRODUCT_IDS, out_root=None) -> DataFrame:
+def cascade_delete_products(spark: SparkSession, folder: str, ids=DEFAULT_PRODUCT_IDS, out_root=None,
+                             run_id: str | None = None) -> DataFrame:
     """Deletes products with their medicines; lists what went."""
-    return _cascade(spark, folder, "products", ["products", "medicines"], ids, out_root)
+    return _cascade(spark, folder, "products", ["products", "medicines"], ids, out_root, run_id)
 
 
-def cascade_delete_customers(spark: SparkSession, folder: str, ids=DEFAULT_CUSTOMER_IDS, out_root=None) -> DataFrame:
+def cascade_delete_customers(spark: SparkSession, folder: str, ids=DEFAULT_CUSTOMER_IDS, out_root=None,
+                             run_id: str | None = None) -> DataFrame:
     """Deletes customers with their orders; lists what went."""
-    return _cascade(spark, folder, "buyers", ["buyers", "purchase_orders"], ids, out_root)
+    return _cascade(spark, folder, "buyers", ["buyers", "purchase_orders"], ids, out_root, run_id)
 
 
 def cascade_delete_dry_run(spark: SparkSession, folder: str, ids=DEFAULT_SUPPLIER_IDS) -> DataFrame:
@@ -117,7 +120,7 @@ def write_tables(spark: SparkSession, folder: str, out_root=None) -> DataFrame:
     """Writes the seven tables to one new published version; counts of the read-back copies."""
     db = load_tables(spark, folder)
     s = store(spark, "tables", out_root)
-    version = run_version("write_tables", new_folder(spark, "run"))
+    version = run_version("write_tables")
     s.write(version, db)
     return _manifest_counts(spark, s, version, list(db))
 
@@ -129,8 +132,11 @@ def snapshot_from_database(spark: SparkSession, folder: str, source=None, slices
     source = source or ParquetSource(folder)
     db = {t: source.read(spark, t, slices) for t in TABLES}
     s = store(spark, "snapshots", out_root)
-    version = run_version("snapshot", new_folder(spark, "run"))
-    s.write(version, dict(db, integrity_findings=integrity_audit(db)))
+    version = run_version("snapshot")
+    s.write(version, db)
+    # the copy is audited, not the source, which may have changed since
+    copy = {t: spark.read.schema(TABLES[t].schema).parquet(p) for t, p in s.published(version).items()}
+    s.write(f"{version}-findings", {"integrity_findings": integrity_audit(copy)})
     return _manifest_counts(spark, s, version, list(TABLES))
 
 
@@ -153,7 +159,7 @@ def refresh_reports(spark: SparkSession, folder: str, out_root=None) -> DataFram
     """Computes the seven reports from one read of the tables and publishes them as one run."""
     db = load_tables(spark, folder, ["drug_suppliers", "products", "medicines", "buyers", "purchase_orders"])
     s = store(spark, "reports", out_root)
-    version = run_version("refresh_reports", new_folder(spark, "run"))
+    version = run_version("refresh_reports")
     s.write(version, {name: fn(db) for name, fn in reports.REPORTS.items()})
     return s.version_manifest(version).select(F.col("table_name").alias("report"), "record_count")
 
