@@ -46,15 +46,18 @@ def components(links: DataFrame) -> DataFrame:
         now = cut_lineage(small.select("l.a", "l.b").where("a <> b").distinct(), "components")
 
 
-def similar_groups(postings: DataFrame, fits: Callable[[Column, Column], Column], linked: Callable[[DataFrame], DataFrame], stars: int = 3) -> DataFrame:
+def similar_groups(postings: DataFrame, fits: Callable[[Column, Column], Column], linked: Callable[[DataFrame], DataFrame],
+                   enough: Callable[[Column, Column, Column], Column] | None = None, stars: int = 3) -> DataFrame:
     """The `components` of all links between nodes that share a token, without comparing all pairs.
 
     `postings` has `token`, `node` and the node's size `n`; `fits` says whether
     two sizes allow a link, and `linked` returns those of the pairs (`a`, `b`)
-    that are links. In each of the first rounds, the nodes of a token are
-    compared with one of them only, another one each time. The last round
-    compares every two nodes that share a token and are not yet connected. A
-    link inside a component would not change it, so none that matters is lost.
+    that are links. `enough` may rule out pairs by their sizes and the number of
+    tokens they share. In each of the first rounds, one node of every token is
+    its star, another one each time, and a node is compared only with the star
+    that it shares most tokens with. The last round compares every two nodes
+    that share a token and are not yet connected. A link inside a component
+    would not change it, so none that matters is lost.
     """
     links = groups = None
     for step in range(stars + 1):
@@ -70,7 +73,12 @@ def similar_groups(postings: DataFrame, fits: Callable[[Column, Column], Column]
             other, differ = now, F.col("group") < F.col("other_group")
         other = other.select("token", F.col("node").alias("other"), F.col("n").alias("m"), F.col("group").alias("other_group"))
         met = now.join(other, "token").where(differ & fits(F.col("n"), F.col("m")))
-        new = linked(met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+        pairs = met.groupBy("node", "other", "n", "m").agg(F.count(F.lit(1)).alias("shared"))
+        if enough:
+            pairs = pairs.where(enough(F.col("n"), F.col("m"), F.col("shared")))
+        if step < stars:
+            pairs = pairs.groupBy("node").agg(F.max(F.struct("shared", "other")).alias("best")).select("node", "best.other")
+        new = linked(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         links = new if links is None else links.unionAll(new)
         groups = components(links)
     return groups

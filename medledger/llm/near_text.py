@@ -26,6 +26,8 @@ from medledger.llm.words import mix, slices
 from medledger.session import cut_lineage
 
 COMMON_SHINGLES = 200_000
+#: Pairs of 16 bytes; the ids of more are joined by a shuffle.
+BROADCAST_PAIRS = 500_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -53,11 +55,10 @@ def _node(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def _common(tokens: np.ndarray, docs: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens in at least 0.2% of `docs` documents, and 8, with their counts."""
-    least, slot = max(8, docs // 500), tokens & 0xFFFFF
-    tokens, counts = np.unique(tokens[np.bincount(slot, minlength=1 << 20)[slot] >= least], return_counts=True)
-    return tokens[counts >= least], counts[counts >= least]
+def _common(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that at least three documents of a batch have, with their counts."""
+    tokens, counts = np.unique(tokens, return_counts=True)
+    return tokens[counts > 2], counts[counts > 2]
 
 
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
@@ -71,7 +72,7 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
                 nodes.append(_node(tokens, first))
                 counts.append(np.diff(first))
                 all_tokens.append(tokens)
-            common, seen = _common(np.concatenate(all_tokens), batch.num_rows)
+            common, seen = _common(np.concatenate(all_tokens))
             empty = [None] * (batch.num_rows - 1)
             yield pa.record_batch([batch.column(0), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(counts)),
                                    pa.array([common, *empty], pa.list_(pa.int64())), pa.array([seen, *empty], pa.list_(pa.int64()))],
@@ -156,17 +157,30 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     postings = cut_lineage(postings.join(shared, "token").distinct(), "shingle-postings")
 
     nodes = profiles.join(postings.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = cut_lineage(_sets(docs.join(nodes, "doc_id", "left_semi"), size).dropDuplicates(["node"]), "shingle-sets")
+    sets = cut_lineage(_sets(docs.join(nodes, "doc_id", "left_semi"), size), "shingle-sets")
 
     def fits(n: Column, m: Column) -> Column:
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
     def linked(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("s")), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("t")), "b"))
+        pairs = cut_lineage(pairs, "shingle-pairs")
+        few = pairs.count() <= BROADCAST_PAIRS
+
+        def side(name: str, shingles: str) -> DataFrame:
+            ids = pairs.select(F.col(name).alias("node")).distinct()
+            wanted = sets.join(F.broadcast(ids), "node", "left_semi") if few else sets  # so that only these sets are shuffled
+            return wanted.select(F.col("node").alias(name), F.col("shingles").alias(shingles))
+
+        both = pairs.join(side("a", "s"), "a").join(side("b", "t"), "b")
         return cut_lineage(both.where(_similar(F.col("s"), F.col("t"), percent)).select("a", "b"), "shingle-links")
 
-    groups = similar_groups(postings, fits, linked)
+    def enough(n: Column, m: Column, shared: Column) -> Column:
+        # The set whose prefix ends first in the order can share no prefix token beyond
+        # those counted, so the overlap is at most these and the rest of that set.
+        rest = F.greatest(F.ceil(n * percent / 100), F.ceil(m * percent / 100)) - 1
+        return (shared + rest) * (100 + percent) >= percent * (n + m)
+
+    groups = similar_groups(postings, fits, linked, enough)
     rows = profiles.select("doc_id", F.col("n").alias("n_shingles"), "node").join(groups, "node", "left")
     rows = rows.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first_id"))
