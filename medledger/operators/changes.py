@@ -19,8 +19,9 @@ aggregates instead:
    applied update holds the values of the previous applied event of the same
    id, found by a skew-safe lag (`ordering.previous_values`).
 
-Everything is keyed by `medicine_id`, and one hot medicine is spread over
-buckets of `seq`, so no task receives a whole hot key.
+Everything is keyed by `medicine_id`. The old values of a hot medicine are found
+in buckets of `seq`, and its changes meet the table of medicine lives in a single
+join, whose partitions adaptive execution can split.
 """
 
 from __future__ import annotations

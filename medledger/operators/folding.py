@@ -1,12 +1,7 @@
 """Binary labels for case- and accent-insensitive joins.
 
-Joins on collated strings plan as sort-merge joins on the collated value, and
-Spark cannot broadcast them or hash them. A join of a large table (login
-attempts) with a small one (accounts) would then shuffle the large side by
-its username, and a username that draws a big share of all attempts would
-load one task.
-
-Instead, every distinct exact spelling on either side gets a label: the
+Spark joins collated strings directly, which is enough where only a match
+counts. Reports also need one spelling to show for each group. For them, every distinct exact spelling on either side gets a label: the
 smallest spelling (in code-point order) among the spellings equal to it
 under the collation. Only the distinct spellings, a small set, go through
 the collated step; the joins themselves are then plain binary equi-joins,

@@ -19,15 +19,15 @@ def frame(spark, table, rows):
 
 def seed(spark):
     return {
-        "drug_suppliers": frame(spark, "drug_suppliers", [(1, "MedSupply Corp", None, None),
-                                                          (2, "PharmaCare Ltd", None, None)]),
-        "products": frame(spark, "products", [(1, "Generic Medicine", "General", 100, 1),
-                                              (2, "Pain Relief", "Analgesics", 150, 1),
-                                              (3, "Antibiotics", "Prescription", 75, 2)]),
-        "medicines": frame(spark, "medicines", [(1, "Paracetamol", D("9.99"), 1), (2, "Ibuprofen", D("12.99"), 2),
-                                                (3, "Amoxicillin", D("24.99"), 3)]),
-        "buyers": frame(spark, "buyers", [(1, "John Doe", None, None), (2, "Jane Smith", None, None)]),
-        "purchase_orders": frame(spark, "purchase_orders", [(1, None, D("49.95"), 1, 5), (2, None, D("129.90"), 2, 10)]),
+        "drug_suppliers": frame(spark, "drug_suppliers", [(1, "Harbour Labs", None, None), (2, "Nordic Remedies", None, None),
+                                                          (3, "Quarry Health", None, None)]),
+        "products": frame(spark, "products", [(1, "Cough syrup", "Respiratory", 40, 1), (2, "Eye drops", "Ophthalmic", 220, 2),
+                                              (3, "Bandages", "Wound care", 61, 2), (4, "Inhalers", "Respiratory", 12, 2)]),
+        "medicines": frame(spark, "medicines", [(1, "Tussolin", D("5.50"), 1), (2, "Claroptin", D("18.25"), 2), (3, "Dermaseal", D("3.75"), 3),
+                                                (4, "Ventara", D("42.00"), 4), (5, "Ventara Mini", D("21.00"), 4)]),
+        "buyers": frame(spark, "buyers", [(1, "Mira Okafor", None, None), (2, "Tamsin Vale", None, None), (3, "Elm Street Clinic", None, None)]),
+        "purchase_orders": frame(spark, "purchase_orders", [(1, None, D("12.50"), 1, 2), (2, None, D("80.00"), 3, 9),
+                                                            (3, None, D("7.25"), 1, 1), (4, None, D("33.10"), 3, 4)]),
         "medicine_log": frame(spark, "medicine_log", []),
         "admins": frame(spark, "admins", []),
     }

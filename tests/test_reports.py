@@ -32,17 +32,19 @@ def test_report_matches_reference_sql(spark, folder, name, sql):
 def test_seed_reports(spark):
     db = seed(spark)
     assert rows(R.table_row_counts(db)) == sorted(
-        [("Medicine", 3), ("Supplier", 2), ("Product", 3), ("Customer", 2), ("Purchase_Order", 2)], key=repr)
-    assert rows(R.supplier_summary(db)) == [("MedSupply Corp", 2), ("PharmaCare Ltd", 1)]
-    assert rows(R.premium_suppliers(db)) == [("PharmaCare Ltd", 1)]
+        [("Medicine", 5), ("Supplier", 3), ("Product", 4), ("Customer", 3), ("Purchase_Order", 4)], key=repr)
+    assert rows(R.supplier_summary(db)) == [("Harbour Labs", 1), ("Nordic Remedies", 3)]
+    assert rows(R.premium_suppliers(db)) == [("Nordic Remedies", 2)]  # the mean price is 18.10
     assert rows(R.category_avg_price(db)) == sorted(
-        [("General", D("9.990000")), ("Analgesics", D("12.990000")), ("Prescription", D("24.990000"))], key=repr)
-    assert rows(R.low_stock_products(db)) == []
-    assert rows(R.customer_sales(db)) == sorted([("John Doe", 1, D("49.95")), ("Jane Smith", 1, D("129.90"))], key=repr)
+        [("Respiratory", D("22.833333")), ("Ophthalmic", D("18.250000")), ("Wound care", D("3.750000"))], key=repr)
+    assert rows(R.low_stock_products(db)) == [("Cough syrup", "Respiratory", 40), ("Inhalers", "Respiratory", 12)]
+    assert rows(R.customer_sales(db)) == sorted(
+        [("Mira Okafor", 2, D("19.75")), ("Tamsin Vale", 0, None), ("Elm Street Clinic", 2, D("113.10"))], key=repr)
     assert rows(R.medicine_stock_value(db)) == sorted([
-        ("Paracetamol", D("9.99"), 100, D("999.00")), ("Ibuprofen", D("12.99"), 150, D("1948.50")),
-        ("Amoxicillin", D("24.99"), 75, D("1874.25"))], key=repr)
-    assert rows(R.dashboard_counts(db)) == [(3, 2, 3, 2, 2)]
+        ("Tussolin", D("5.50"), 40, D("220.00")), ("Claroptin", D("18.25"), 220, D("4015.00")),
+        ("Dermaseal", D("3.75"), 61, D("228.75")), ("Ventara", D("42.00"), 12, D("504.00")),
+        ("Ventara Mini", D("21.00"), 12, D("252.00"))], key=repr)
+    assert rows(R.dashboard_counts(db)) == [(5, 3, 4, 3, 4)]
 
 
 def test_edge_reports(spark):
@@ -78,7 +80,7 @@ def test_premium_threshold_is_exact(spark):
     meds = [(i, f"m{i}", D("10.00"), 1) for i in range(1, 30000)] + [(30000, "cheap", D("9.99"), 2)]
     db = dict(seed(spark), medicines=frame(spark, "medicines", meds))
     # the mean is 9.99996...; every 10.00 medicine is above it
-    assert rows(R.premium_suppliers(db)) == [("MedSupply Corp", 1)]
+    assert rows(R.premium_suppliers(db)) == [("Harbour Labs", 1)]
 
 
 def test_mean_rounds_half_up_exactly(spark):
@@ -87,8 +89,8 @@ def test_mean_rounds_half_up_exactly(spark):
             (8, "h", D("0.00"), 2), (9, "i", D("0.00"), 2), (10, "j", D("0.00"), 2), (11, "k", D("0.00"), 2)]
     db = dict(seed(spark), medicines=frame(spark, "medicines", meds))
     got = dict(rows(R.category_avg_price(db)))
-    assert got["General"] == D("0.003333")     # 0.01 / 3
-    assert got["Analgesics"] == D("0.001250")  # 0.01 / 8, a half-way value rounded up
+    assert got["Respiratory"] == D("0.003333")     # 0.01 / 3
+    assert got["Ophthalmic"] == D("0.001250")  # 0.01 / 8, a half-way value rounded up
 
 
 def test_empty_tables(spark):
