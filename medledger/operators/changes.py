@@ -232,6 +232,12 @@ def apply_changes(
     )
 
 
+def change_batch_summary(db: Db, changes: DataFrame) -> DataFrame:
+    """How many changes of a batch would end in each outcome, per op as given and broken rule."""
+    return (resolve(db["medicines"], db["products"], changes).groupBy("op", "outcome", "rule")
+            .agg(F.count(F.lit(1)).alias("changes")))
+
+
 def only_op(changes: DataFrame, op: str) -> DataFrame:
     """The rows of a batch whose op is exactly `op`."""
     return changes.where(F.col("op") == op)
@@ -355,6 +361,9 @@ medicines_after AS (
 
 
 CHANGE_OUTCOMES_SQL = _change_sql("medicine_changes") + "SELECT * FROM outcomes"
+CHANGE_BATCH_SUMMARY_SQL = _change_sql("medicine_changes") + """
+SELECT c.op, o.outcome, o.rule, count(*) AS changes FROM outcomes o JOIN c ON c.seq = o.seq GROUP BY ALL
+"""
 MEDICINE_CHANGE_BATCH_SQL = _change_sql("medicine_changes") + "SELECT * FROM medicines_after"
 INSERT_MEDICINES_SQL = (_change_sql("(SELECT * FROM medicine_changes WHERE op = 'INSERT')")
                         + "SELECT new_id AS medicine_id, m_name, price, product_id FROM ins")

@@ -57,6 +57,12 @@ def change_outcomes(spark: SparkSession, folder: str, now=None) -> DataFrame:
     return _apply(spark, folder, now)[1].outcomes
 
 
+def change_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes per op, outcome and broken rule, to review a batch before publishing it."""
+    db = load_tables(spark, folder, ["medicines", "products"])
+    return C.change_batch_summary(db, read_batch(spark, folder, "medicine_changes"))
+
+
 def medicine_audit_log(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The audit rows the batch adds: the old values of every applied update."""
     return _apply(spark, folder, now)[1].log_rows

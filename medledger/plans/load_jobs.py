@@ -44,11 +44,15 @@ def bulk_load(spark: SparkSession, folder: str, now=None, out_root: str | None =
     return spark.read.parquet(paths["bulk_load_outcomes"])
 
 
-def customer_sales_after_bulk_load(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """Customer order counts and spend once the order batch is loaded."""
+def customer_sales_after_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer order counts and spend once the order batch is loaded.
+
+    The report needs neither ids nor dates, so the batch is only validated.
+    """
     db = load_tables(spark, folder, ["buyers", "purchase_orders"])
-    new_orders, _ = loading.load_orders(db, read_batch(spark, folder, "order_intake"), batch_time(now))
-    return reports.customer_sales(dict(db, purchase_orders=db["purchase_orders"].unionByName(new_orders)))
+    valid = loading.validate_order_intake(db["buyers"], read_batch(spark, folder, "order_intake")).where("rule is null")
+    orders = db["purchase_orders"].select("customer_id", "total_amount").unionAll(valid.select("customer_id", "amount"))
+    return reports.customer_sales(dict(db, purchase_orders=orders))
 
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:

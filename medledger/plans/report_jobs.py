@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medledger.operators import reports
+from medledger.operators import reports, sales
 from medledger.schema import TABLES
 from medledger.sources import load_tables, read_table
 
@@ -84,3 +84,18 @@ def category_stock_summary(spark: SparkSession, folder: str, threshold: int = 50
 def orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and spend per calendar month of the order date."""
     return reports.orders_by_month(_db(spark, folder, "purchase_orders"))
+
+
+def medicine_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """In how many orders each medicine was bought, how many units, and for how much."""
+    return sales.medicine_sales(_db(spark, folder, "medicines", "order_lines"))
+
+
+def stock_depletion(spark: SparkSession, folder: str, as_of=None, days: int = 90) -> DataFrame:
+    """How many days each product's stock lasts at the rate its medicines sold recently."""
+    return sales.stock_depletion(_db(spark, folder, "products", "medicines", "purchase_orders", "order_lines"), as_of, days)
+
+
+def supplier_stock_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock units and stock value per supplier name, namesakes merged."""
+    return sales.supplier_stock_summary(_db(spark, folder, "drug_suppliers", "products", "medicines"))

@@ -113,6 +113,14 @@ BATCHES: dict[str, TableSpec] = {
     ),
 }
 
+# What recent orders were for: one row per medicine and order line. The lines
+# are a detail of the orders, not one of the seven inventory tables.
+ORDER_LINES = TableSpec(
+    "order_lines",
+    "line_id BIGINT, order_id BIGINT, medicine_id BIGINT, quantity INT, line_amount DECIMAL(10,2)",
+    key="line_id",
+)
+
 # The five business tables of the dashboard, with the labels of the row-count
 # report, in its order.
 BUSINESS_TABLES: tuple[tuple[str, str, str], ...] = (
@@ -129,4 +137,6 @@ def spec(name: str) -> TableSpec:
         return TABLES[name]
     if name in BATCHES:
         return BATCHES[name]
+    if name == ORDER_LINES.name:
+        return ORDER_LINES
     raise KeyError(f"unknown table {name!r}; known: {sorted(TABLES) + sorted(BATCHES)}")
