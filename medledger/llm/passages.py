@@ -89,7 +89,8 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
 def repeated_windows(docs: DataFrame, window: int, k: int) -> DataFrame:
     """Ranges of windows of (`doc_id`, `text`) whose words also start elsewhere: `doc_id`, `first`, `windows`."""
     found = _occurrences(docs, window, k)
-    repeated = found.groupBy("edge").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("edge")
+    # Stored, so that the join is the only use of its shuffle and a very frequent edge can be split.
+    repeated = cut_lineage(found.groupBy("edge").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("edge"), "passage-repeats")
     found = cut_lineage(found.join(repeated, "edge"), "passage-edges")
     paths = cut_lineage(found.groupBy("edge", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "windows")).alias("one")), "passage-paths")
     sure = found.join(paths.where("n > 1").select("edge", "around"), ["edge", "around"]).select("doc_id", "first", "windows")
