@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from medledger.session import cut_lineage
+
 #: How the vocabulary's texts were split before its merges were learned.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLOCK = 1024
@@ -59,7 +61,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     The sums run inside blocks of 1,024 lengths; only one row per block is
     summed in a single task.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs")).withColumn("block", F.floor(F.col("n_tokens") / _BLOCK))
+    # Stored, since it is read twice and would otherwise be encoded twice.
+    counts = cut_lineage(lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs")), "token-lengths")
+    counts = counts.withColumn("block", F.floor(F.col("n_tokens") / _BLOCK))
     blocks = counts.groupBy("block").agg(F.sum("n_docs").alias("d"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("t"))
     above = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
