@@ -1,22 +1,28 @@
 """Removing repeated lines, near copies included.
 
 Lines are compared in lower case with single spaces. Each distinct line gets a
-128-bit SimHash of its words. Two lines whose fingerprints differ in fewer bits
-than there are blocks agree on a whole block, and lines that agree on one are
-compared by edit distance. Of every connected group of lines, the first
-occurrence stays. All steps are built-in DataFrame operations.
+SimHash of its words: 252 bits, cut into 20 blocks of 12. Two lines whose
+fingerprints differ in fewer bits than half the blocks agree on at least two
+blocks. Lines that agree on two neighbouring ones are compared by edit
+distance. Of every connected group of lines, the first occurrence stays. All
+steps are built-in DataFrame operations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medledger.llm.components import similar_groups
 from medledger.session import cut_lineage
 
-#: Four 16-bit counters in a long, for lines of up to 65,535 words.
-_LANES, _LANE_BITS = 0x0001000100010001, 16
+#: Three 21-bit counters in a long.
+_LANES, _LANE_BITS = 1 | 1 << 21 | 1 << 42, 21
+#: Lines of more words have no fingerprint and are all candidates of each other.
+_MOST_WORDS = 1 << 20
+_HASHES, _BLOCK_BITS = 4, 12
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -27,25 +33,34 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """The SimHash of each distinct line, as 128 bits in text form: `node`, `n` (characters), `bits`.
+    """The SimHash of each distinct line: `node`, `n` (characters) and the longs `f0` to `f3` of 63 bits.
 
-    Bit i is set if most words of the line have bit i in their hash. A sum over
-    masked hashes counts four bits at once.
+    A bit is set if most words of the line have it in their hash. A sum over
+    masked hashes counts three bits at once. Copies of a line are merged before
+    the shuffle, and the words of a line are counted where it then lies.
     """
-    words = lines.select("doc_id", "place", "node", F.length("line").alias("n"), F.explode(F.split("line", " ")).alias("word"))
-    words = words.select("doc_id", "place", "node", "n", F.xxhash64("word").alias("h0"), F.xxhash64(F.lit(1), "word").alias("h1"))
-    sums = [F.sum(F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(_LANES))).alias(f"{h}_{shift}") for h in ("h0", "h1") for shift in range(_LANE_BITS)]
-    counts = words.groupBy("doc_id", "place", "node", "n").agg(F.count(F.lit(1)).alias("words"), *sums)
+    texts = lines.groupBy("node").agg(F.max("line").alias("line"))
+    words = texts.select("node", F.length("line").alias("n"), F.explode(F.split("line", " ")).alias("word"))
+    words = words.select("node", "n", *[F.xxhash64(F.lit(i), "word").alias(f"h{i}") for i in range(_HASHES)])
+    counts = words.groupBy("node", "n").agg(F.count(F.lit(1)).alias("words"), *[
+        F.try_sum(F.shiftrightunsigned(f"h{i}", shift).bitwiseAND(F.lit(_LANES))).alias(f"h{i}_{shift}") for i in range(_HASHES) for shift in range(_LANE_BITS)])
+    # Lifts a counter's top bit exactly if the count exceeds half the words.
+    lift = (F.lit((1 << 20) - 1) - F.shiftright("words", 1)) * F.lit(_LANES)
+
+    def bits(i: int) -> Column:
+        tops = [F.shiftrightunsigned((F.col(f"h{i}_{shift}") + lift).bitwiseAND(F.lit(_LANES << 20)), shift) for shift in range(_LANE_BITS)]
+        return F.when(F.col("words") < _MOST_WORDS, reduce(Column.bitwiseOR, tops)).otherwise(F.lit(0)).alias(f"f{i}")
+
+    return counts.select("node", "n", *[bits(i) for i in range(_HASHES)])
 
-    def bit(h: str, shift: int, lane: int) -> Column:
-        count = F.shiftrightunsigned(f"{h}_{shift}", lane * _LANE_BITS).bitwiseAND(F.lit(0xFFFF))
-        return F.when(count * 2 > F.col("words"), "1").otherwise("0")
 
-    bits = F.concat(*[bit(h, shift, lane) for h in ("h0", "h1") for shift in range(_LANE_BITS) for lane in range(4)])
-    return counts.select("node", "n", bits.alias("bits")).dropDuplicates(["node"])
+def _block_pairs() -> Column:
+    """A token for every two neighbouring blocks of the fingerprint, the last and the first included."""
+    blocks = [F.shiftrightunsigned(f"f{i}", at).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1)) for i in range(_HASHES) for at in range(0, 60, _BLOCK_BITS)]
+    return F.array(*[F.lit(i << 2 * _BLOCK_BITS) + F.shiftleft(b, _BLOCK_BITS) + blocks[i - 1] for i, b in enumerate(blocks)])
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = 90, blocks: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keeps one occurrence of every group of equal or similar lines.
 
     Lines are similar if the edit distance is at most 100 - `percent` percent of
@@ -55,15 +70,13 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, blocks: int = 5, i
     null text counts as empty. Ids should be unique; equal rows lose the same
     lines, and the text of a row without an id stays whole.
 
-    More `blocks` find lines that differ more, but blocks have 128 / `blocks`
-    bits, which should exceed the binary logarithm of the number of distinct lines.
+    Equal lines are always found. Similar lines are missed if no two
+    neighbouring blocks of their fingerprints agree, about one pair in seven.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     lines = _occurrences(docs)
     prints = cut_lineage(_fingerprints(lines), "line-fingerprints")
-    width = 128 // blocks
-    keys = F.array(*[F.concat(F.lit(f"{i}:"), F.substring("bits", i * width + 1, width)) for i in range(blocks)])
-    postings = prints.select("node", "n", F.explode(keys).alias("key")).select(F.xxhash64("key").alias("token"), "node", "n")
+    postings = prints.select("node", "n", F.explode(_block_pairs()).alias("token"))
     shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("token")
     postings = cut_lineage(postings.join(shared, "token"), "line-blocks")
     texts = cut_lineage(lines.select("node", "line").join(postings.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "line-texts")

@@ -134,6 +134,6 @@ def test_quality_separates_held_out_texts(spark, none):
 def test_similar_lines_leave_one_occurrence(spark, none):
     line = " ".join(f"word{i}" for i in range(80))
     docs = spark.createDataFrame([(1, f"{line}\n\nfirst"), (2, f"second\n{line.upper()}\n"), (3, line.replace("word40 ", "word4 ")), (4, None), (5, "")], "doc_id long, text string")
-    got = {r.doc_id: (r.n_removed, r.text) for r in fuzzy_lines.remove_repeated_lines(docs, blocks=8).collect()}
+    got = {r.doc_id: (r.n_removed, r.text) for r in fuzzy_lines.remove_repeated_lines(docs).collect()}
     assert got == {1: (0, f"{line}\n\nfirst"), 2: (1, "second\n"), 3: (1, ""), 4: (0, ""), 5: (0, "")}
     assert fuzzy_lines.remove_repeated_lines(none).count() == 0
