@@ -19,6 +19,7 @@ from medledger.operators.changes import high_water, timestamp_literal
 from medledger.operators.ordering import ROWS_PER_BUCKET, positions
 from medledger.operators.reports import DUCK_MONEY
 from medledger.schema import TABLES
+from medledger.session import cut_lineage
 
 Db = dict[str, DataFrame]
 
@@ -106,7 +107,7 @@ def _outcomes(source: str, validated: DataFrame, with_ids: DataFrame, key: str)
 def load_orders(db: Db, order_intake: DataFrame, now, order_high_water: int | None = None,
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, DataFrame]:
     """(accepted orders in purchase_orders shape, outcomes: source, seq, outcome, rule, new_id)."""
-    v = validate_order_intake(db["buyers"], order_intake)
+    v = cut_lineage(validate_order_intake(db["buyers"], order_intake), "order-intake")
     hw = high_water(db["purchase_orders"], "order_id") if order_high_water is None else order_high_water
     ok = assign_ids(v.where(F.col("rule").isNull()), "order_id", hw, rows_per_bucket=rows_per_bucket)
     rows = (fill_defaults(ok.drop("total_amount").withColumnRenamed("amount", "total_amount")
@@ -118,7 +119,7 @@ def load_orders(db: Db, order_intake: DataFrame, now, order_high_water: int | No
 def load_products(db: Db, product_intake: DataFrame, product_high_water: int | None = None,
                   rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, DataFrame]:
     """(accepted products with stock 0, outcomes)."""
-    v = validate_product_intake(db["drug_suppliers"], product_intake)
+    v = cut_lineage(validate_product_intake(db["drug_suppliers"], product_intake), "product-intake")
     hw = high_water(db["products"], "product_id") if product_high_water is None else product_high_water
     ok = assign_ids(v.where(F.col("rule").isNull()), "product_id", hw, rows_per_bucket=rows_per_bucket)
     rows = fill_defaults(ok, "products").select(
@@ -126,15 +127,17 @@ def load_products(db: Db, product_intake: DataFrame, product_high_water: int | N
     return rows, _outcomes("product_intake", v, ok, "product_id")
 
 
-def bulk_load(db: Db, batches: Db, now, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[Db, DataFrame]:
+def bulk_load(db: Db, batches: Db, now, rows_per_bucket: int = ROWS_PER_BUCKET, last_ids: dict[str, int] | None = None) -> tuple[Db, DataFrame]:
     """Appends product_intake and order_intake to their tables, parents first.
 
     Returns (new tables: products and purchase_orders, one outcome per distinct
     batch row). Products load before orders; neither batch adds parents of the
-    other, so the two validations are independent.
+    other, so the two validations are independent. Ids continue after
+    `last_ids`, by default the largest in each table.
     """
-    new_products, out_p = load_products(db, batches["product_intake"], rows_per_bucket=rows_per_bucket)
-    new_orders, out_o = load_orders(db, batches["order_intake"], now, rows_per_bucket=rows_per_bucket)
+    ids = last_ids or {}
+    new_products, out_p = load_products(db, batches["product_intake"], ids.get("products"), rows_per_bucket=rows_per_bucket)
+    new_orders, out_o = load_orders(db, batches["order_intake"], now, ids.get("purchase_orders"), rows_per_bucket=rows_per_bucket)
     tables = {
         "products": db["products"].unionByName(new_products),
         "purchase_orders": db["purchase_orders"].unionByName(new_orders),

@@ -7,8 +7,6 @@ compute one of its outputs, or a report over its result, without writing.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,38 +15,42 @@ from medledger.operators import checks, reports
 from medledger.plans.common import batch_time, run_version, store
 from medledger.schema import TABLES
 from medledger.sources import load_tables, read_batch
+from medledger.sources.inventory import last_ids, publish
 
 
-def _apply(spark: SparkSession, folder: str, now=None, ops=None):
+def _apply(spark: SparkSession, folder: str, now=None, ops=None, batch_folder: str | None = None):
     db = load_tables(spark, folder, ["medicines", "products", "medicine_log", "drug_suppliers"])
-    ch = read_batch(spark, folder, "medicine_changes")
+    ch = read_batch(spark, batch_folder or folder, "medicine_changes")
+    ids = last_ids(spark, folder)
     if ops is not None:
         ch = ch.where(F.col("op").isin(*ops))
-    return db, C.apply_changes(db, ch, batch_time(now))
+    return db, C.apply_changes(db, ch, batch_time(now), ids.get("medicines"), ids.get("medicine_log"))
+
+
+def _last_ids(r: C.ChangeResult) -> dict[str, int]:
+    return {"medicines": r.id_high_water, "medicine_log": r.log_high_water}
 
 
 def medicine_change_batch(spark: SparkSession, folder: str, now=None, out_root: str | None = None,
-                          run_id: str | None = None) -> DataFrame:
+                          run_id: str | None = None, batch_folder: str | None = None) -> DataFrame:
     """Applies the folder's medicine_changes and publishes medicines, log and outcomes.
 
     A rerun after a stop passes the same `run_id`: it either finishes the
     unpublished run anew or finds the published one, and never applies a change twice.
-    Returns the new medicines table as published.
+    Returns the new medicines table as published. The changes lie in
+    `batch_folder`, by default beside the inventory.
     """
     now = batch_time(now)
     version = run_version("medicine_change_batch", run_id)
     s = store(spark, "inventory", out_root)
     paths = s.published(version)
     if paths is None:
-        db, r = _apply(spark, folder, now)
-        # the id marks travel with the version, so a later batch never reuses
-        # the id of a medicine this batch inserted and deleted
-        marks = json.dumps({"id_high_water": r.id_high_water, "log_high_water": r.log_high_water})
-        paths = s.write(version, {
+        db, r = _apply(spark, folder, now, batch_folder=batch_folder)
+        paths = publish(s, version, folder, {
             "medicines": r.medicines,
             "medicine_log": db["medicine_log"].unionByName(r.log_rows),
             "change_outcomes": r.outcomes,
-        }, note=marks, known_unpublished=True)
+        }, _last_ids(r))
     return spark.read.schema(TABLES["medicines"].schema).parquet(paths["medicines"])
 
 
@@ -74,10 +76,10 @@ def insert_medicines(spark: SparkSession, folder: str, now=None, out_root: str |
     db, r = _apply(spark, folder, now, ops=["INSERT"])
     s = store(spark, "inserts", out_root)
     version = run_version("insert_medicines", run_id)
-    s.write(version, {
+    publish(s, version, folder, {
         "medicines": r.medicines,
         "rejected": r.resolved.where(F.col("outcome") == "rejected").select("seq", "rule"),
-    })
+    }, _last_ids(r))
     return r.resolved.where(F.col("outcome") == "applied").select(C.MEDICINE_COLUMNS)
 
 
@@ -88,10 +90,10 @@ def update_medicines(spark: SparkSession, folder: str, now=None, out_root: str |
     db, r = _apply(spark, folder, now, ops=["UPDATE"])
     s = store(spark, "updates", out_root)
     version = run_version("update_medicines", run_id)
-    paths = s.write(version, {
+    paths = publish(s, version, folder, {
         "medicines": r.medicines,
         "medicine_log": db["medicine_log"].unionByName(r.log_rows),
-    })
+    }, _last_ids(r))
     return spark.read.parquet(paths["medicines"])
 
 

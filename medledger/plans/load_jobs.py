@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medledger.operators import checks, loading, reports
 from medledger.operators.changes import high_water
 from medledger.plans.common import batch_time, run_version, store
 from medledger.sources import load_tables, read_batch
+from medledger.sources.inventory import last_ids, publish
 
 BATCH_NAMES = ("product_intake", "order_intake", "medicine_changes", "signups")
 
@@ -29,18 +31,28 @@ def fill_defaults_orders(spark: SparkSession, folder: str, now=None) -> DataFram
     return loading.fill_defaults_orders(read_batch(spark, folder, "order_intake"), batch_time(now))
 
 
-def bulk_load(spark: SparkSession, folder: str, now=None, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+def ids_after_load(db: dict[str, DataFrame], outcomes: DataFrame, ids: dict[str, int]) -> dict[str, int]:
+    """The last product and order id given out, those of a load's outcomes included."""
+    new = {r.source: r.last for r in outcomes.groupBy("source").agg(F.max("new_id").alias("last")).collect()}
+    return {t: new.get(source) or ids.get(t) or high_water(db[t], key)
+            for t, source, key in (("products", "product_intake", "product_id"), ("purchase_orders", "order_intake", "order_id"))}
+
+
+def bulk_load(spark: SparkSession, folder: str, now=None, out_root: str | None = None, run_id: str | None = None,
+              batch_folder: str | None = None) -> DataFrame:
     """Loads product_intake and order_intake; publishes the grown tables and the outcomes.
 
-    Returns one outcome per distinct batch row, as published.
+    Returns one outcome per distinct batch row, as published. The batches lie in
+    `batch_folder`, by default beside the inventory.
     """
     now = batch_time(now)
     db = load_tables(spark, folder, ["products", "purchase_orders", "drug_suppliers", "buyers"])
-    batches = {n: read_batch(spark, folder, n) for n in ("product_intake", "order_intake")}
-    tables, outcomes = loading.bulk_load(db, batches, now)
+    batches = {n: read_batch(spark, batch_folder or folder, n) for n in ("product_intake", "order_intake")}
+    ids = last_ids(spark, folder)
+    tables, outcomes = loading.bulk_load(db, batches, now, last_ids=ids)
+    ids = ids_after_load(db, outcomes, ids)
     s = store(spark, "bulk_load", out_root)
-    paths = s.write(run_version("bulk_load", run_id),
-                    dict(tables, bulk_load_outcomes=outcomes))
+    paths = publish(s, run_version("bulk_load", run_id), folder, dict(tables, bulk_load_outcomes=outcomes), ids)
     return spark.read.parquet(paths["bulk_load_outcomes"])
 
 

@@ -155,11 +155,11 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def refresh_reports(spark: SparkSession, folder: str, out_root=None) -> DataFrame:
+def refresh_reports(spark: SparkSession, folder: str, out_root=None, run_id: str | None = None) -> DataFrame:
     """Computes the seven reports from one read of the tables and publishes them as one run."""
     db = load_tables(spark, folder, ["drug_suppliers", "products", "medicines", "buyers", "purchase_orders"])
     s = store(spark, "reports", out_root)
-    version = run_version("refresh_reports")
+    version = run_version("refresh_reports", run_id)
     s.write(version, {name: fn(db) for name, fn in reports.REPORTS.items()})
     return s.version_manifest(version).select(F.col("table_name").alias("report"), "record_count")
 

@@ -7,19 +7,40 @@ the files hold, and lets Spark prune columns and push filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.schema import TABLES, spec
 
+#: In folders that a job published: where tables it left unchanged lie, and the last id given out in each table.
+STATE, STATE_SCHEMA = "inventory_state", "table_name string, path string, last_id long"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def inventory_state(spark: SparkSession, folder: str) -> dict[str, Row]:
+    """The state that a job published with its tables, by table name; empty for a plain snapshot folder."""
+    try:
+        return {r.table_name: r for r in spark.read.schema(STATE_SCHEMA).parquet(table_path(folder, STATE)).collect()}
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a snapshot folder, with the declared column order and types."""
-    return spark.read.schema(spec(name).schema).parquet(table_path(folder, name))
+    """One table of a snapshot or published folder, with the declared column order and types."""
+    reader = spark.read.schema(spec(name).schema)
+    try:
+        return reader.parquet(table_path(folder, name))
+    except AnalysisException as e:
+        kept = inventory_state(spark, folder).get(name) if e.getCondition() == "PATH_NOT_FOUND" else None
+        if kept is None or kept.path is None:
+            raise
+        return reader.parquet(kept.path)
 
 
 def read_batch(spark: SparkSession, folder: str, name: str) -> DataFrame:

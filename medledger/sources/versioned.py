@@ -1,7 +1,7 @@
 """Versioned folders: publish a set of tables only once every table is written.
 
 Spark writes of separate tables are not atomic together. A `VersionStore`
-writes each attempt under a fresh folder, `<root>/<version>/<attempt>/<table>`,
+writes each attempt under a fresh folder, `<root>/<version>/<attempt>/<table>.parquet`,
 and publishes it by writing a small manifest under `<root>/_published/<version>/<attempt>` last.
 Readers resolve a version through the manifest, so they never see a partial
 set. Nothing is overwritten or deleted: a rerun after a stop writes a new
@@ -109,7 +109,7 @@ class VersionStore:
         base = f"{self.root}/{version}/{attempt}"
         paths = {}
         for name, df in tables.items():
-            path = f"{base}/{name}"
+            path = f"{base}/{name}.parquet"
             df.write.mode("errorifexists").parquet(path)
             paths[name] = path
         counts = self._read_back_counts(paths)
