@@ -298,6 +298,37 @@ FROM purchase_orders WHERE order_date IS NOT NULL GROUP BY 1
 """
 
 
+def buyer_order_history(db: Db) -> DataFrame:
+    """Per buyer and calendar month (UTC), the number of orders and their sum.
+
+    Months without orders between a buyer's first and last one count 0 and have
+    no sum. Orders without a date are in a row whose month is NULL. Orders are
+    summed per buyer and month before any join, so frequent buyers cost no more.
+    """
+    monthly = (db["purchase_orders"].where(F.col("customer_id").isNotNull())
+               .groupBy("customer_id", F.trunc(_utc_date("order_date"), "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").cast(DecimalType(20, 2)).alias("total_spent")))
+    gaps = monthly.where(F.col("month").isNotNull()).groupBy("customer_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    gaps = gaps.select("customer_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                       F.lit(0).cast(LongType()).alias("total_orders"), F.lit(None).cast(DecimalType(20, 2)).alias("total_spent"))
+    months = monthly.unionByName(gaps).groupBy("customer_id", "month").agg(
+        F.sum("total_orders").alias("total_orders"), F.max("total_spent").alias("total_spent"))
+    return db["buyers"].select("customer_id", "c_name").join(months, "customer_id")
+
+
+BUYER_ORDER_HISTORY_SQL = """
+WITH m AS (SELECT customer_id, CAST(date_trunc('month', CAST(order_date AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+                  count(*) AS n, sum(total_amount) AS spent
+           FROM purchase_orders GROUP BY 1, 2),
+x AS (SELECT customer_id, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM m WHERE month IS NOT NULL GROUP BY customer_id
+      UNION ALL SELECT customer_id, month FROM m WHERE month IS NULL)
+SELECT b.customer_id, b.c_name, x.month, coalesce(m.n, 0) AS total_orders, m.spent AS total_spent
+FROM x JOIN buyers b ON b.customer_id = x.customer_id
+LEFT JOIN m ON m.customer_id = x.customer_id AND m.month IS NOT DISTINCT FROM x.month
+"""
+
+
 VIEWS = ("low_stock_products", "customer_sales", "medicine_stock_value",
          "supplier_summary", "premium_suppliers", "category_avg_price")
 

@@ -86,6 +86,11 @@ def orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.orders_by_month(_db(spark, folder, "purchase_orders"))
 
 
+def buyer_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and spend per buyer and month, months without orders included."""
+    return reports.buyer_order_history(_db(spark, folder, "buyers", "purchase_orders"))
+
+
 def medicine_sales(spark: SparkSession, folder: str) -> DataFrame:
     """In how many orders each medicine was bought, how many units, and for how much."""
     return sales.medicine_sales(_db(spark, folder, "medicines", "order_lines"))

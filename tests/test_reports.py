@@ -17,6 +17,7 @@ CASES = [
     ("customer_sales", R.CUSTOMER_SALES_SQL), ("medicine_stock_value", R.MEDICINE_STOCK_VALUE_SQL),
     ("supplier_name_groups", R.SUPPLIER_NAME_GROUPS_SQL),
     ("category_stock_summary", R.CATEGORY_STOCK_SUMMARY_SQL), ("orders_by_month", R.ORDERS_BY_MONTH_SQL),
+    ("buyer_order_history", R.BUYER_ORDER_HISTORY_SQL),
 ]
 
 
