@@ -1,18 +1,22 @@
 """Removing repeated lines, near copies included.
 
-Lines are compared in lower case with single spaces. Each distinct line gets a
-SimHash of its words: 252 bits, cut into 20 blocks of 12. Two lines whose
-fingerprints differ in fewer bits than half the blocks agree on at least two
-blocks. Lines that agree on two neighbouring ones are compared by edit
-distance. Of every connected group of lines, the first occurrence stays. All
-steps are built-in DataFrame operations.
+Lines are compared in lower case with single spaces. Pairs to compare by edit
+distance are found in two ways. If the longer line has at most `SHORT`
+characters, it is cut into one piece more than the edits allowed. One piece
+then survives in the other line, shifted by no more characters than there are
+edits before it, so a join on pieces finds every such pair. Longer lines get a
+SimHash of their words: 252 bits, cut into 20 blocks of 12. Two lines are
+compared if two neighbouring blocks agree. One changed word hardly moves the
+fingerprint of a long line, but flips many bits of a short one's. Of every
+connected group of lines, the first occurrence stays. All steps are built-in
+DataFrame operations.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.llm.components import similar_groups
@@ -23,6 +27,8 @@ _LANES, _LANE_BITS = 1 | 1 << 21 | 1 << 42, 21
 #: Lines of more words have no fingerprint and are all candidates of each other.
 _MOST_WORDS = 1 << 20
 _HASHES, _BLOCK_BITS = 4, 12
+#: Characters of the longest line that is cut into pieces. The places to look for them grow with the square of the edits.
+SHORT = 130
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -60,6 +66,39 @@ def _block_pairs() -> Column:
     return F.array(*[F.lit(i << 2 * _BLOCK_BITS) + F.shiftleft(b, _BLOCK_BITS) + blocks[i - 1] for i, b in enumerate(blocks)])
 
 
+def _slack(n: Column, m: Column, percent: int) -> Column:
+    """The edits allowed between lines of `n` and `m` characters."""
+    return F.floor(F.greatest(n, m) * (100 - percent) / 100).cast("int")
+
+
+def _cuts(spark: SparkSession, percent: int) -> DataFrame:
+    """Where a line of `n` characters may hold a piece of a similar line that is as long or longer.
+
+    `cuts` has `start` and `width` of each such part, `at`, the piece's place in
+    the longer line, and `own`, whether the line has a piece of its own there.
+    With the pieces numbered from 0, the first piece i such that it and those
+    before it hold at most i edits is intact, has i edits before it and at most
+    slack - i after it. That bounds its shift from both ends.
+    """
+    m, n, i, edits = F.col("m"), F.col("n"), F.col("i"), F.col("edits")
+    pieces = spark.range(1, SHORT + 1, numPartitions=1).select(F.col("id").cast("int").alias("m")).withColumn("edits", _slack(m, m, percent)).where("edits > 0")
+    pieces = pieces.withColumn("width", F.floor(m / (edits + 1)).cast("int")).withColumn("i", F.explode(F.sequence(F.lit(0), edits)))
+    pieces = pieces.withColumn("n", F.explode(F.sequence(F.greatest(m - edits, F.lit(1)), m)))
+    shifts = pieces.groupBy("n", "width", "i").agg(F.min(F.greatest(-i, n - m - edits + i)).alias("low"), F.max(F.least(i, n - m + edits - i)).alias("high"), F.max(n == m).alias("own"))
+    parts = shifts.withColumn("shift", F.explode(F.sequence("low", "high"))).withColumn("at", i * F.col("width")).withColumn("start", F.col("at") + F.col("shift"))
+    parts = parts.where("start >= 0 and start + width <= n").withColumn("own", F.col("own") & (F.col("shift") == 0))
+    return parts.groupBy("n").agg(F.collect_list(F.struct("at", "start", "width", "own")).alias("cuts"))
+
+
+def _pieces(lines: DataFrame, percent: int) -> DataFrame:
+    """(`token`, `node`, `n`, `own`) for every part of a short line that can be a piece of a similar one."""
+    texts = lines.where(F.length("line") <= SHORT).groupBy("node").agg(F.max("line").alias("line"))
+    texts = cut_lineage(texts.withColumn("n", F.length("line")), "line-short")
+    parts = texts.join(F.broadcast(_cuts(lines.sparkSession, percent)), "n")
+    tokens = F.transform("cuts", lambda c: F.struct(F.xxhash64(c["at"], F.substr("line", c["start"] + 1, c["width"])).alias("token"), c["own"].alias("own")))
+    return parts.select("node", "n", F.explode(tokens).alias("t")).select("t.token", "node", "n", "t.own")
+
+
 def remove_repeated_lines(docs: DataFrame, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keeps one occurrence of every group of equal or similar lines.
 
@@ -70,26 +109,27 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, id_col: str = "doc
     null text counts as empty. Ids should be unique; equal rows lose the same
     lines, and the text of a row without an id stays whole.
 
-    Equal lines are always found. Similar lines are missed if no two
-    neighbouring blocks of their fingerprints agree, about one pair in seven.
+    Equal lines are always found, and so are similar ones of at most `SHORT`
+    characters. A pair with a longer line is missed if no two neighbouring
+    blocks of their fingerprints agree.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     lines = _occurrences(docs)
-    prints = cut_lineage(_fingerprints(lines), "line-fingerprints")
-    postings = prints.select("node", "n", F.explode(_block_pairs()).alias("token"))
-    shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("token")
-    postings = cut_lineage(postings.join(shared, "token"), "line-blocks")
+    # Lines that can be similar to one of more than SHORT characters.
+    long = lines.where(F.length("line") >= SHORT + 1 - _slack(F.lit(SHORT + 1), F.lit(0), percent))
+    prints = cut_lineage(_fingerprints(long), "line-fingerprints")
+    blocks = prints.select(F.explode(_block_pairs()).alias("token"), "node", "n", F.lit(True).alias("own"))
+    postings = blocks.unionByName(_pieces(lines, percent))
+    shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("lines"), F.max("own").alias("own")).where("lines > 1 and own").select("token")
+    postings = cut_lineage(postings.drop("own").join(shared, "token"), "line-tokens")
     texts = cut_lineage(lines.select("node", "line").join(postings.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "line-texts")
 
-    def slack(n: Column, m: Column) -> Column:
-        return F.floor(F.greatest(n, m) * (100 - percent) / 100).cast("int")
-
     def linked(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("s")), "a").join(texts.select(F.col("node").alias("b"), F.col("line").alias("t")), "b")
-        both = both.withColumn("slack", slack(F.length("s"), F.length("t")))
+        both = both.withColumn("slack", _slack(F.length("s"), F.length("t"), percent))
         return cut_lineage(both.where("levenshtein(s, t, slack) >= 0").select("a", "b"), "line-links")
 
-    groups = similar_groups(postings, lambda n, m: F.abs(n - m) <= slack(n, m), linked)
+    groups = similar_groups(postings, lambda n, m: F.abs(n - m) <= _slack(n, m, percent), linked)
     places = lines.select("doc_id", "place", "node").join(groups, "node", "left").select("doc_id", "place", F.coalesce("component", "node").alias("group"))
     places = cut_lineage(places, "line-places")
     first = places.groupBy("group").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -137,3 +137,30 @@ def test_similar_lines_leave_one_occurrence(spark, none):
     got = {r.doc_id: (r.n_removed, r.text) for r in fuzzy_lines.remove_repeated_lines(docs).collect()}
     assert got == {1: (0, f"{line}\n\nfirst"), 2: (1, "second\n"), 3: (1, ""), 4: (0, ""), 5: (0, "")}
     assert fuzzy_lines.remove_repeated_lines(none).count() == 0
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("percent", [90, 75])
+def test_every_similar_short_line_is_found(spark, percent):
+    r = random.Random(11)
+    lines = []
+    for n in [*range(5, 16)] * 8:  # lines of 5 to 15 words, each followed by a copy with letters replaced, added and removed
+        line = " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randrange(2, 9))) for _ in range(n))
+        copy = list(line)
+        for _ in range(r.randint(1, len(line) * (100 - percent) // 100)):
+            at = r.randrange(1, len(copy) - 1)
+            copy[at:at + 1] = r.choice(["", "é", copy[at] + "z"])
+        lines += [line, " ".join("".join(copy).split())]
+    assert max(map(len, lines)) <= fuzzy_lines.SHORT
+    similar = {i for i in range(1, len(lines), 2) if distance(lines[i - 1], lines[i]) <= max(len(lines[i - 1]), len(lines[i])) * (100 - percent) // 100}
+    assert len(similar) > 60
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {x.doc_id for x in fuzzy_lines.remove_repeated_lines(docs, percent).collect() if x.n_removed} == similar
