@@ -157,7 +157,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     postings = cut_lineage(postings.join(shared, "token").distinct(), "shingle-postings")
 
     nodes = profiles.join(postings.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = cut_lineage(_sets(docs.join(nodes, "doc_id", "left_semi"), size), "shingle-sets")
+    # Sets that only rows without an id have can't be fetched by id; copies among them are merged.
+    unnamed = _sets(docs.where("doc_id is null"), size).join(nodes.where("doc_id is null"), "node", "left_semi").dropDuplicates(["node"])
+    sets = cut_lineage(_sets(docs.join(nodes, "doc_id", "left_semi"), size).unionByName(unnamed), "shingle-sets")
 
     def fits(n: Column, m: Column) -> Column:
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent

@@ -70,6 +70,15 @@ def test_near_duplicates(docs, none):
     assert near_text.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_linked_by_a_text_without_an_id(spark):
+    w = [f"w{i}" for i in range(100)]
+    between = " ".join([*w[:50], "x", *w[51:]])
+    rows = [(1, " ".join(w)), (None, between), (None, between), (2, between.replace("w20 ", "y ").replace("w80 ", "z "))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # Sets of 96 shingles: one changed word leaves 91 of 101 shared, two 86 of 106, three 81 of 111.
+    assert {(r.doc_id, r.component_id) for r in near_text.near_duplicates(docs, percent=80).collect()} == {(1, 1), (None, 1), (2, 1)}
+
+
 def test_exact_duplicates_and_later_batches(spark, docs, none):
     index = exact.DigestIndex(spark, buckets=4)
     groups = {}
