@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm import exact, fuzzy_lines, mixing, near_text, near_vectors, passages, pieces, quality, token_counts, warc
+from medledger.llm import centroids, exact, fuzzy_lines, mixing, near_text, near_vectors, passages, pieces, quality, token_counts, warc
 from medledger.session import new_folder
 
 
@@ -66,3 +66,10 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of every group of equal texts, A-Z and a-z being the same."""
     rows = exact.deduplicate(read(spark, folder, "documents"), exact.DigestIndex(spark))
     return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in 40 clusters, with how tight each cluster is and a digest of its centroid."""
+    rows = centroids.cluster(read(spark, folder, "embeddings"), k=40, rounds=5)
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return rows.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
