@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm import centroids, exact, fuzzy_lines, mixing, near_text, near_vectors, passages, pieces, quality, token_counts, warc
+from medledger.llm import centroids, credentials, exact, fuzzy_lines, mixing, near_text, near_vectors, passages, pieces, quality, token_counts, warc
 from medledger.session import new_folder
 
 
@@ -73,3 +73,16 @@ def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = centroids.cluster(read(spark, folder, "embeddings"), k=40, rounds=5)
     digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
     return rows.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets each document holds by known pattern, a digest of their places, and all places where secrets stand."""
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def known(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    rows = credentials.find(read(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "tagged")
+    return rows.select("doc_id", *map(known, credentials.KINDS[:3]), F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places("spans").alias("spans"))
