@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,22 +102,26 @@ def classify(changes: DataFrame, products: DataFrame) -> DataFrame:
     return c.withColumn("pre_rule", pre).withColumn("post_rule", post).drop("_known")
 
 
-def resolve(
+def judge(
     medicines: DataFrame,
     products: DataFrame,
     changes: DataFrame,
     id_high_water: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     splits: Splits | None = None,
-) -> DataFrame:
-    """Every distinct change with its outcome, as if applied one by one in seq order.
+) -> tuple[DataFrame, DataFrame]:
+    """Every distinct change with its outcome, as if applied one by one in seq order, and the medicines involved.
 
-    Columns: seq, op, outcome ('applied', 'no_match', 'rejected'), rule,
-    medicine_id (the assigned id of an applied insert, NULL for other inserts,
-    the given id otherwise), m_name, price (money), product_id.
+    Columns of the first: seq, op, outcome ('applied', 'no_match', 'rejected'),
+    rule, medicine_id (the assigned id of an applied insert, NULL for other
+    inserts, the given id otherwise), m_name, price (money), product_id.
+
+    The second has one row per medicine that the batch names or adds: its values
+    before any update, `birth_seq` (NULL if it was there before) and `_death`. It is
+    stored, so its size depends on the batch and not on the medicines table.
     """
     hw = high_water(medicines, "medicine_id") if id_high_water is None else id_high_water
-    c = classify(changes, products)
+    c = cut_lineage(classify(changes, products), "classified-changes")  # read for every kind of change
     valid = F.col("pre_rule").isNull()
 
     ins = c.where((F.col("op") == "INSERT") & valid)
@@ -129,16 +134,19 @@ def resolve(
                .unionByName(rejected_ins.withColumn("outcome", F.lit("rejected"))
                             .withColumn("rule", F.col("post_rule"))))
 
-    births = (medicines.select("medicine_id", F.lit(None).cast(LongType()).alias("birth_seq"))
-              .unionByName(applied_ins.select("medicine_id", F.col("seq").alias("birth_seq")))
+    # Only rows of the batch decide here, so neither products nor values are read for it.
+    edits = changes.where(F.col("op").isin("UPDATE", "DELETE") & (F.col("medicine_id") >= 1))
+    named = edits.select("medicine_id").distinct()
+    births = (medicines.join(named, "medicine_id", "left_semi").select("medicine_id", *VALUES, F.lit(None).cast(LongType()).alias("birth_seq"))
+              .unionByName(applied_ins.select("medicine_id", *VALUES, F.col("seq").alias("birth_seq")))
               .withColumn("_born", F.lit(True)))
     born = F.col("birth_seq").isNull() | (F.col("birth_seq") < F.col("seq"))
-    deaths = (c.where((F.col("op") == "DELETE") & valid).select("medicine_id", "seq").join(births, "medicine_id").where(born)
+    deaths = (edits.where(F.col("op") == "DELETE").select("medicine_id", "seq").join(births.drop(*VALUES), "medicine_id").where(born)
               .groupBy("medicine_id").agg(F.min("seq").alias("_death")))
     # One stored row per medicine leaves a single join for the changes, whose
     # partitions adaptive execution can split when one medicine has most of them.
     lives = cut_lineage(births.join(deaths, "medicine_id", "left"), "medicine-lives")
-    targets = c.where(F.col("op").isin("UPDATE", "DELETE") & valid).join(lives, "medicine_id", "left")
+    targets = c.where(F.col("op").isin("UPDATE", "DELETE") & valid).join(lives.drop(*VALUES), "medicine_id", "left")
     present = F.col("_born").isNotNull() & born & (F.col("_death").isNull() | (F.col("seq") <= F.col("_death")))
     targets = (targets
                .withColumn("outcome", F.when(~present, F.lit("no_match"))
@@ -151,17 +159,32 @@ def resolve(
                     .withColumn("medicine_id", F.when(F.col("op") == "INSERT", F.lit(None).cast(LongType()))
                                 .otherwise(F.col("medicine_id"))))
     cols = ["seq", "op", "outcome", "rule", "medicine_id", "m_name", "price", "product_id"]
-    return (inserts.select(cols).unionByName(targets.select(cols)).unionByName(rejected_pre.select(cols)))
+    return inserts.select(cols).unionByName(targets.select(cols)).unionByName(rejected_pre.select(cols)), lives
 
 
 @dataclass
 class ChangeResult:
     medicines: DataFrame      # the whole table after the batch
+    changed: DataFrame        # medicine_id, action and new values of the rows that differ from before
     log_rows: DataFrame       # audit rows the batch adds
     outcomes: DataFrame       # one row per distinct seq
     resolved: DataFrame       # outcomes with op and the change's values
-    id_high_water: int        # where the next batch's ids continue
-    log_high_water: int
+    first_id: int             # the last medicine id given out before the batch
+    first_log_id: int
+
+    @cached_property
+    def _applied(self) -> dict[str, int]:
+        counts = self.resolved.where(F.col("outcome") == "applied").groupBy("op").count()
+        return {r.op: r["count"] for r in counts.collect()}
+
+    @property
+    def id_high_water(self) -> int:
+        """The last medicine id given out: where the next batch's ids continue."""
+        return self.first_id + self._applied.get("INSERT", 0)
+
+    @property
+    def log_high_water(self) -> int:
+        return self.first_log_id + self._applied.get("UPDATE", 0)
 
 
 def apply_changes(
@@ -178,38 +201,40 @@ def apply_changes(
     `id_high_water` and `log_high_water` default to the largest ids of the
     medicines and log tables; a caller applying a stream of batches passes the
     marks the previous batch returned, so ids are never reused after a delete.
-    With `materialize`, the resolved batch is checkpointed once, as it feeds the
-    table, the log and the outcomes.
+    With `materialize`, the resolved batch is stored once, as it feeds the
+    table, the log and the outcomes. A caller that needs only one of them is
+    faster without.
     """
     medicines = db["medicines"].select(MEDICINE_COLUMNS)
     # every scalar the plan needs, from one job of scalar subqueries
-    log_top = (db["medicine_log"].select(F.max("log_id")).scalar() if "medicine_log" in db
-               else F.lit(None).cast(LongType()))
+    none = F.lit(None).cast(LongType())
+    id_top = medicines.select(F.max("medicine_id")).scalar() if id_high_water is None else none
+    log_top = db["medicine_log"].select(F.max("log_id")).scalar() if log_high_water is None and "medicine_log" in db else none
     stats = medicines.sparkSession.range(1).select(
-        medicines.select(F.max("medicine_id")).scalar().alias("hw"),
-        log_top.alias("log_hw"),
-        changes.select(F.count("seq")).scalar().alias("n")).first()
+        id_top.alias("hw"), log_top.alias("log_hw"), changes.select(F.count("seq")).scalar().alias("n")).first()
     hw = int(stats.hw or 0) if id_high_water is None else id_high_water
     log_hw = int(stats.log_hw or 0) if log_high_water is None else log_high_water
     splits = splits_for(changes, "seq", stats.n, rows_per_bucket)
-    resolved = resolve(medicines, db["products"], changes, hw, rows_per_bucket, splits)
+    resolved, lives = judge(medicines, db["products"], changes, hw, rows_per_bucket, splits)
     if materialize:
         resolved = cut_lineage(resolved)
 
     applied = resolved.where(F.col("outcome") == "applied")
-    inserted = applied.where(F.col("op") == "INSERT").select(MEDICINE_COLUMNS)
-    updates = applied.where(F.col("op") == "UPDATE").select("medicine_id", "seq", *VALUES)
-    deleted = applied.where(F.col("op") == "DELETE").select("medicine_id")
-
-    base = medicines.unionByName(inserted)
-    last = updates.groupBy("medicine_id").agg(F.max_by(F.struct(*VALUES), "seq").alias("_u"))
-    new_table = (base.join(deleted, "medicine_id", "left_anti")
-                 .join(last, "medicine_id", "left")
-                 .select("medicine_id", *[
-                     F.when(F.col("_u").isNotNull(), F.col(f"_u.{v}")).otherwise(F.col(v)).alias(v)
-                     for v in VALUES]))
+    # An id's last applied change leaves its final values, or none if it is a delete.
+    left = F.max_by(F.when(F.col("op") != "DELETE", F.struct(*VALUES)), "seq")
+    ends = applied.groupBy("medicine_id").agg(left.alias("_end"), F.bool_or(F.col("op") == "INSERT").alias("_new"))
+    end = [F.col(f"_end.{v}").alias(v) for v in VALUES]
+    kept = (medicines.join(ends.where(~F.col("_new")), "medicine_id", "left").where(F.col("_new").isNull() | F.col("_end").isNotNull())
+            .select("medicine_id", *[F.when(F.col("_end").isNotNull(), F.col(f"_end.{v}")).otherwise(F.col(v)).alias(v) for v in VALUES]))
+    new_table = kept.unionByName(ends.where("_new and _end is not null").select("medicine_id", *end))
+
+    old = lives.where(F.col("birth_seq").isNull()).select("medicine_id", F.struct(*VALUES).alias("_old"))
+    action = F.when(F.col("_old").isNull(), "INSERT").when(F.col("_end").isNull(), "DELETE").otherwise("UPDATE")
+    changed = (ends.join(old, "medicine_id", "left").where(~F.col("_old").eqNullSafe(F.col("_end")))
+               .select("medicine_id", action.alias("action"), *end))
 
-    with_old = previous_values(updates, "medicine_id", "seq", VALUES, base=base, out="_old",
+    updates = applied.where(F.col("op") == "UPDATE").select("medicine_id", "seq", *VALUES)
+    with_old = previous_values(updates, "medicine_id", "seq", VALUES, base=lives, out="_old",
                                rows_per_bucket=rows_per_bucket, splits=splits)
     ranked = positions(with_old, "seq", out="_rank", rows_per_bucket=rows_per_bucket, splits=splits)
     log_rows = ranked.select(
@@ -218,23 +243,12 @@ def apply_changes(
         "medicine_id",
         *[F.col(f"_old.{v}").alias(v) for v in VALUES],
         timestamp_literal(now).alias("action_time"))
-
-    n_ins, n_upd = resolved.agg(
-        F.count(F.when((F.col("outcome") == "applied") & (F.col("op") == "INSERT"), 1)),
-        F.count(F.when((F.col("outcome") == "applied") & (F.col("op") == "UPDATE"), 1))).first()
-    return ChangeResult(
-        medicines=new_table,
-        log_rows=log_rows,
-        outcomes=resolved.select(OUTCOME_COLUMNS),
-        resolved=resolved,
-        id_high_water=hw + int(n_ins),
-        log_high_water=log_hw + int(n_upd),
-    )
+    return ChangeResult(new_table, changed, log_rows, resolved.select(OUTCOME_COLUMNS), resolved, hw, log_hw)
 
 
-def change_batch_summary(db: Db, changes: DataFrame) -> DataFrame:
+def change_batch_summary(db: Db, changes: DataFrame, id_high_water: int | None = None) -> DataFrame:
     """How many changes of a batch would end in each outcome, per op as given and broken rule."""
-    return (resolve(db["medicines"], db["products"], changes).groupBy("op", "outcome", "rule")
+    return (judge(db["medicines"], db["products"], changes, id_high_water)[0].groupBy("op", "outcome", "rule")
             .agg(F.count(F.lit(1)).alias("changes")))
 
 

@@ -18,13 +18,13 @@ from medledger.sources import load_tables, read_batch
 from medledger.sources.inventory import last_ids, publish
 
 
-def _apply(spark: SparkSession, folder: str, now=None, ops=None, batch_folder: str | None = None):
+def _apply(spark: SparkSession, folder: str, now=None, ops=None, batch_folder: str | None = None, materialize: bool = True):
     db = load_tables(spark, folder, ["medicines", "products", "medicine_log", "drug_suppliers"])
     ch = read_batch(spark, batch_folder or folder, "medicine_changes")
     ids = last_ids(spark, folder)
     if ops is not None:
         ch = ch.where(F.col("op").isin(*ops))
-    return db, C.apply_changes(db, ch, batch_time(now), ids.get("medicines"), ids.get("medicine_log"))
+    return db, C.apply_changes(db, ch, batch_time(now), ids.get("medicines"), ids.get("medicine_log"), materialize=materialize)
 
 
 def _last_ids(r: C.ChangeResult) -> dict[str, int]:
@@ -54,33 +54,39 @@ def medicine_change_batch(spark: SparkSession, folder: str, now=None, out_root:
     return spark.read.schema(TABLES["medicines"].schema).parquet(paths["medicines"])
 
 
-def change_outcomes(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def change_outcomes(spark: SparkSession, folder: str, now=None, batch_folder: str | None = None) -> DataFrame:
     """One outcome per distinct change of the batch: applied, no_match or rejected with its rule."""
-    return _apply(spark, folder, now)[1].outcomes
+    return _apply(spark, folder, now, batch_folder=batch_folder, materialize=False)[1].outcomes
 
 
-def change_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+def change_batch_summary(spark: SparkSession, folder: str, batch_folder: str | None = None) -> DataFrame:
     """Changes per op, outcome and broken rule, to review a batch before publishing it."""
     db = load_tables(spark, folder, ["medicines", "products"])
-    return C.change_batch_summary(db, read_batch(spark, folder, "medicine_changes"))
+    return C.change_batch_summary(db, read_batch(spark, batch_folder or folder, "medicine_changes"), last_ids(spark, folder).get("medicines"))
 
 
-def medicine_audit_log(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def medicine_audit_log(spark: SparkSession, folder: str, now=None, batch_folder: str | None = None) -> DataFrame:
     """The audit rows the batch adds: the old values of every applied update."""
-    return _apply(spark, folder, now)[1].log_rows
+    return _apply(spark, folder, now, batch_folder=batch_folder, materialize=False)[1].log_rows
 
 
 def insert_medicines(spark: SparkSession, folder: str, now=None, out_root: str | None = None,
                      run_id: str | None = None) -> DataFrame:
-    """Appends the valid INSERT rows under fresh ids; publishes the table and the rejects."""
-    db, r = _apply(spark, folder, now, ops=["INSERT"])
+    """Appends the valid INSERT rows under fresh ids; publishes the table, the new rows and the rejects.
+
+    Returns the new rows as published, also if the run was published before and
+    the batch has changed since.
+    """
     s = store(spark, "inserts", out_root)
     version = run_version("insert_medicines", run_id)
-    publish(s, version, folder, {
-        "medicines": r.medicines,
-        "rejected": r.resolved.where(F.col("outcome") == "rejected").select("seq", "rule"),
-    }, _last_ids(r))
-    return r.resolved.where(F.col("outcome") == "applied").select(C.MEDICINE_COLUMNS)
+    if s.published(version) is None:
+        _, r = _apply(spark, folder, now, ops=["INSERT"])
+        publish(s, version, folder, {
+            "medicines": r.medicines,
+            "accepted": r.resolved.where(F.col("outcome") == "applied").select(C.MEDICINE_COLUMNS),
+            "rejected": r.resolved.where(F.col("outcome") == "rejected").select("seq", "rule"),
+        }, _last_ids(r))
+    return s.read(version, "accepted")
 
 
 def update_medicines(spark: SparkSession, folder: str, now=None, out_root: str | None = None,
