@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.operators import changes as C
-from medledger.operators import checks, reports
+from medledger.operators import checks, reports, reverting
 from medledger.plans.common import batch_time, run_version, store
 from medledger.schema import TABLES
+from medledger.session import cut_lineage
 from medledger.sources import load_tables, read_batch
 from medledger.sources.inventory import last_ids, publish
 
 
-def _apply(spark: SparkSession, folder: str, now=None, ops=None, batch_folder: str | None = None, materialize: bool = True):
+def apply_batch(spark: SparkSession, folder: str, now=None, ops=None, batch_folder: str | None = None,
+                materialize: bool = True) -> tuple[dict[str, DataFrame], C.ChangeResult]:
+    """The inventory of `folder` and what its medicine_changes, or those of `batch_folder`, make of it."""
     db = load_tables(spark, folder, ["medicines", "products", "medicine_log", "drug_suppliers"])
     ch = read_batch(spark, batch_folder or folder, "medicine_changes")
     ids = last_ids(spark, folder)
@@ -45,7 +48,7 @@ def medicine_change_batch(spark: SparkSession, folder: str, now=None, out_root:
     s = store(spark, "inventory", out_root)
     paths = s.published(version)
     if paths is None:
-        db, r = _apply(spark, folder, now, batch_folder=batch_folder)
+        db, r = apply_batch(spark, folder, now, batch_folder=batch_folder)
         paths = publish(s, version, folder, {
             "medicines": r.medicines,
             "medicine_log": db["medicine_log"].unionByName(r.log_rows),
@@ -56,7 +59,7 @@ def medicine_change_batch(spark: SparkSession, folder: str, now=None, out_root:
 
 def change_outcomes(spark: SparkSession, folder: str, now=None, batch_folder: str | None = None) -> DataFrame:
     """One outcome per distinct change of the batch: applied, no_match or rejected with its rule."""
-    return _apply(spark, folder, now, batch_folder=batch_folder, materialize=False)[1].outcomes
+    return apply_batch(spark, folder, now, batch_folder=batch_folder, materialize=False)[1].outcomes
 
 
 def change_batch_summary(spark: SparkSession, folder: str, batch_folder: str | None = None) -> DataFrame:
@@ -67,7 +70,7 @@ def change_batch_summary(spark: SparkSession, folder: str, batch_folder: str | N
 
 def medicine_audit_log(spark: SparkSession, folder: str, now=None, batch_folder: str | None = None) -> DataFrame:
     """The audit rows the batch adds: the old values of every applied update."""
-    return _apply(spark, folder, now, batch_folder=batch_folder, materialize=False)[1].log_rows
+    return apply_batch(spark, folder, now, batch_folder=batch_folder, materialize=False)[1].log_rows
 
 
 def insert_medicines(spark: SparkSession, folder: str, now=None, out_root: str | None = None,
@@ -80,7 +83,7 @@ def insert_medicines(spark: SparkSession, folder: str, now=None, out_root: str |
     s = store(spark, "inserts", out_root)
     version = run_version("insert_medicines", run_id)
     if s.published(version) is None:
-        _, r = _apply(spark, folder, now, ops=["INSERT"])
+        _, r = apply_batch(spark, folder, now, ops=["INSERT"])
         publish(s, version, folder, {
             "medicines": r.medicines,
             "accepted": r.resolved.where(F.col("outcome") == "applied").select(C.MEDICINE_COLUMNS),
@@ -93,7 +96,7 @@ def update_medicines(spark: SparkSession, folder: str, now=None, out_root: str |
                      run_id: str | None = None) -> DataFrame:
     """Applies the UPDATE rows; publishes the table and the log with one row per valid update."""
     now = batch_time(now)
-    db, r = _apply(spark, folder, now, ops=["UPDATE"])
+    db, r = apply_batch(spark, folder, now, ops=["UPDATE"])
     s = store(spark, "updates", out_root)
     version = run_version("update_medicines", run_id)
     paths = publish(s, version, folder, {
@@ -103,6 +106,27 @@ def update_medicines(spark: SparkSession, folder: str, now=None, out_root: str |
     return spark.read.parquet(paths["medicines"])
 
 
+def revert_medicine_updates(spark: SparkSession, folder: str, since="2026-01-01T00:00:00+00:00", now=None, out_root: str | None = None,
+                            run_id: str | None = None) -> DataFrame:
+    """Undoes the medicine updates made since a moment, such as a wrong price upload.
+
+    Publishes the new medicines table, the log with one more row per reverted
+    medicine, and `refused_reverts`, the medicines whose old values cannot be
+    stored any more, with the rule. Returns the medicines as published.
+    """
+    s = store(spark, "reverts", out_root)
+    version = run_version("revert_medicine_updates", run_id)
+    paths = s.published(version)
+    if paths is None:
+        db = load_tables(spark, folder, ["medicines", "products", "medicine_log"])
+        last = last_ids(spark, folder).get("medicine_log") or C.high_water(db["medicine_log"], "log_id")
+        r = reverting.revert_updates(db, batch_time(since), batch_time(now), last)
+        log_rows = cut_lineage(r.log_rows, "revert-log")
+        paths = publish(s, version, folder, {"medicines": r.medicines, "medicine_log": db["medicine_log"].unionByName(log_rows), "refused_reverts": r.refused},
+                        {"medicine_log": max(last, C.high_water(log_rows, "log_id"))})
+    return spark.read.schema(TABLES["medicines"].schema).parquet(paths["medicines"])
+
+
 def delete_medicines(spark: SparkSession, folder: str) -> DataFrame:
     """The medicines table without the ids of the batch's valid DELETE rows."""
     db = load_tables(spark, folder, ["medicines"])
@@ -125,7 +149,7 @@ def medicine_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _after(spark: SparkSession, folder: str, now=None):
-    db, r = _apply(spark, folder, now)
+    db, r = apply_batch(spark, folder, now)
     return dict(db, medicines=r.medicines,
                 buyers=load_tables(spark, folder, ["buyers"])["buyers"],
                 purchase_orders=load_tables(spark, folder, ["purchase_orders"])["purchase_orders"])

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.operators import cascade, reports
+from medledger.operators import cascade, changes, reports
 from medledger.operators.checks import integrity_audit
+from medledger.plans.change_jobs import medicine_change_batch
 from medledger.plans.common import run_version, store
 from medledger.schema import TABLES
-from medledger.session import new_folder
+from medledger.session import cut_lineage, new_folder
 from medledger.sources import load_tables
+from medledger.sources.inventory import last_ids, publish, published_folder
 from medledger.sources.jdbc import ParquetSource
 from medledger.sources.layout import write_clustered
 
@@ -43,6 +45,15 @@ UNION ALL SELECT 'products', (SELECT count(*) FROM p)
 UNION ALL SELECT 'medicines', (SELECT count(*) FROM m)
 """
 
+# The batch of medicine changes over what the cascade leaves; ids continue after all earlier ones.
+_LEFT = """(SELECT * FROM products WHERE supplier_id IS DISTINCT FROM 3 OR 3 NOT IN (SELECT supplier_id FROM drug_suppliers))"""
+RETIRE_SUPPLIERS_SQL = (
+    changes.MEDICINE_CHANGE_BATCH_SQL
+    .replace("coalesce(max(medicine_id), 0) FROM medicines", "coalesce(max(medicine_id), 0) FROM main.medicines")
+    .replace("FROM products", f"FROM {_LEFT}")
+    .replace("FROM medicines\n", f"""FROM (SELECT * FROM main.medicines WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM main.products)
+                                         OR product_id IN (SELECT product_id FROM {_LEFT}))\n"""))
+
 CASCADE_DELETE_PRODUCTS_SQL = f"""
 WITH p AS (SELECT product_id FROM products WHERE product_id IN ({_in(DEFAULT_PRODUCT_IDS)}))
 SELECT 'products' AS table_name, product_id AS row_id FROM p
@@ -58,12 +69,16 @@ UNION ALL SELECT 'purchase_orders', order_id FROM purchase_orders WHERE customer
 
 
 def _cascade(spark, folder, table, tables, ids, out_root, run_id) -> DataFrame:
-    db = load_tables(spark, folder, tables)
-    remaining, removed = cascade.cascade_delete(db, table, ids)
+    """Publishes the inventory without the rows a cascade removes; the next job can start from it."""
     s = store(spark, "cascade", out_root)
-    paths = s.write(run_version("cascade", run_id),
-                    dict(remaining, removed_rows=removed))
-    return spark.read.parquet(paths["removed_rows"])
+    version = run_version("cascade", run_id)
+    if s.published(version) is None:
+        db = load_tables(spark, folder, tables)
+        remaining, removed = cascade.cascade_delete(db, table, ids)
+        known = last_ids(spark, folder)  # the removed ids may be the largest
+        last = {t: known.get(t) or changes.high_water(db[t], TABLES[t].key) for t in remaining}
+        publish(s, version, folder, dict(remaining, removed_rows=removed), last)
+    return s.read(version, "removed_rows")
 
 
 def cascade_delete_suppliers(spark: SparkSession, folder: str, ids=DEFAULT_SUPPLIER_IDS, out_root=None,
@@ -72,6 +87,20 @@ def cascade_delete_suppliers(spark: SparkSession, folder: str, ids=DEFAULT_SUPPL
     return _cascade(spark, folder, "drug_suppliers", ["drug_suppliers", "products", "medicines"], ids, out_root, run_id)
 
 
+def retire_suppliers(spark: SparkSession, folder: str, ids=(3,), now=None, out_root: str | None = None, run_id: str | None = None,
+                     batch_folder: str | None = None) -> DataFrame:
+    """Removes suppliers with all that depends on them, then applies the day's medicine changes to what is left.
+
+    The removal and the changes are a version each. No removed id is given out
+    again, and changes to a removed medicine or product find nothing. Returns the
+    medicines as published; a run restarted with its `run_id` goes on where it stopped.
+    """
+    s = store(spark, "retired", out_root)
+    run = run_version("retire_suppliers", run_id)
+    cascade_delete_suppliers(spark, folder, ids, s.root, run)
+    return medicine_change_batch(spark, published_folder(s, f"cascade-{run}"), now, s.root, run, batch_folder or folder)
+
+
 def cascade_delete_products(spark: SparkSession, folder: str, ids=DEFAULT_PRODUCT_IDS, out_root=None,
                              run_id: str | None = None) -> DataFrame:
     """Deletes products with their medicines; lists what went."""
@@ -126,17 +155,20 @@ def write_tables(spark: SparkSession, folder: str, out_root=None) -> DataFrame:
 
 
 def snapshot_from_database(spark: SparkSession, folder: str, source=None, slices: int = 8,
-                           out_root=None) -> DataFrame:
+                           out_root=None, run_id: str | None = None) -> DataFrame:
     """Copies the seven tables from `source` (a JDBC source, or the folder standing in for
-    it) in key slices into one published snapshot, with the integrity findings beside it."""
-    source = source or ParquetSource(folder)
-    db = {t: source.read(spark, t, slices) for t in TABLES}
+    it) in key slices into one published snapshot, with the integrity findings beside it.
+
+    The copy and its findings are published together. A run restarted with its
+    `run_id` returns the snapshot it published, whatever the source holds by then.
+    """
     s = store(spark, "snapshots", out_root)
-    version = run_version("snapshot")
-    s.write(version, db)
-    # the copy is audited, not the source, which may have changed since
-    copy = {t: spark.read.schema(TABLES[t].schema).parquet(p) for t, p in s.published(version).items()}
-    s.write(f"{version}-findings", {"integrity_findings": integrity_audit(copy)})
+    version = run_version("snapshot", run_id)
+    if s.published(version) is None:
+        source = source or ParquetSource(folder)
+        # the copy is audited, not the source, which may change meanwhile
+        copy = {t: cut_lineage(source.read(spark, t, slices), "database-copy") for t in TABLES}
+        s.write(version, {**copy, "integrity_findings": integrity_audit(copy)})
     return _manifest_counts(spark, s, version, list(TABLES))
 
 

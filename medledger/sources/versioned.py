@@ -4,8 +4,9 @@ Spark writes of separate tables are not atomic together. A `VersionStore`
 writes each attempt under a fresh folder, `<root>/<version>/<attempt>/<table>.parquet`,
 and publishes it by writing a small manifest under `<root>/_published/<version>/<attempt>` last.
 Readers resolve a version through the manifest, so they never see a partial
-set. Nothing is overwritten or deleted: a rerun after a stop writes a new
-attempt, and an abandoned attempt stays unpublished. The manifest records the
+set. Nothing is overwritten: a rerun after a stop writes a new attempt, and an
+abandoned attempt stays unpublished. Only `remove` deletes, and only what the same
+process has written. The manifest records the
 row count of every table as read back after writing.
 
 All file work goes through Spark's own writers and readers, so the layout works
@@ -15,7 +16,7 @@ on any file system Spark can commit to.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ _MANIFEST = StructType([
 
 
 class VersionStore:
+    _written: set[str] = set()  # every table folder that this process wrote, through whatever store
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -111,6 +114,7 @@ class VersionStore:
         for name, df in tables.items():
             path = f"{base}/{name}.parquet"
             df.write.mode("errorifexists").parquet(path)
+            self._written.add(path)
             paths[name] = path
         counts = self._read_back_counts(paths)
         rows = [(version, attempt, n, counts[n], paths[n], note) for n in tables]
@@ -118,6 +122,26 @@ class VersionStore:
          .parquet(f"{self.manifest_root}/{version}/{attempt}"))
         return paths
 
+    def _file_system(self, path: str):
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
+
+    def exists(self, path: str) -> bool:
+        fs, p = self._file_system(path)
+        return fs.exists(p)
+
+    def remove(self, paths: Iterable[str]) -> list[str]:
+        """Deletes table folders that this process wrote; returns the others, for the storage's own clean-up."""
+        others = []
+        for path in paths:
+            if path not in self._written:
+                others.append(path)
+                continue
+            fs, p = self._file_system(path)
+            fs.delete(p, True)
+            self._written.remove(path)
+        return others
+
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, version: str) -> dict[str, str]:
     """Persists `tables` as one published version under `root`; table name to path."""

@@ -44,19 +44,17 @@ def test_snapshot_and_sliced_reads_keep_every_row_once(spark):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.integers(-50, 50), st.integers(0, 200), st.integers(1, 40),
-       st.lists(st.one_of(st.none(), st.integers(-100, 300)), max_size=60))
-def test_key_slices_cover_every_value_once(lo, width, slices, keys):
+@given(st.lists(st.integers(-50, 250), max_size=40), st.lists(st.one_of(st.none(), st.integers(-100, 300)), max_size=60))
+def test_key_slices_cover_every_value_once(lasts, keys):
     import duckdb
-    hi = lo + width
-    preds = key_slices("k", lo, hi, slices)
+    preds = key_slices("k", lasts)
     con = duckdb.connect()
     con.execute("CREATE TABLE t(k BIGINT)")
     if keys:
         con.executemany("INSERT INTO t VALUES (?)", [(k,) for k in keys])
     hits = sum(con.execute(f"SELECT count(*) FROM t WHERE {p}").fetchall()[0][0] for p in preds)
     assert hits == len(keys)
-    assert len(preds) <= slices
+    assert len(preds) <= len(lasts) + 1
 
 
 def test_clustered_layout_is_sorted_and_disjoint(spark, out):
