@@ -4,7 +4,7 @@ A word is a maximal run of bytes other than space, tab, line feed, vertical
 tab, form feed and carriage return. Hashes are 64-bit polynomial sums modulo
 2^64 followed by a mixing step, so equal word sequences hash alike on every
 machine, and a hash of any run of words costs two array reads. Texts are taken
-in slices of a few MB, which bounds the memory of a Python worker; a longer
+in slices of half a MB, which bounds the memory of a Python worker; a longer
 text forms a slice of its own.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 
 #: The same word rule as a Java and Python regular expression.
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -42,21 +42,30 @@ def _letters(fold: bool) -> np.ndarray:
     return mix(codes.astype(np.uint64) * _BASE + np.uint64(1))
 
 
-@lru_cache(maxsize=8)
+_kept_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n-1 of an odd base modulo 2^64, and of its inverse."""
+    """At least `n` powers of an odd base modulo 2^64, and of its inverse.
+
+    One table per base is kept, for slices of common size; a very long text gets its own.
+    """
+    kept = _kept_powers.get(base)
+    if kept and len(kept[0]) >= n:
+        return kept
     both = []
     for b in (base, pow(base, -1, 1 << 64)):
-        p = np.full(n, b, np.uint64)
+        p = np.full(n if n > 2 * SLICE_BYTES else 1 << max(16, n.bit_length()), b, np.uint64)
         p[0] = 1
         both.append(np.multiply.accumulate(p))
+    if n <= 2 * SLICE_BYTES:
+        _kept_powers[base] = both[0], both[1]
     return both[0], both[1]
 
 
 def _scan(values: np.ndarray, base: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """Prefix sums of `values[i] * base^i`, and the inverse powers."""
-    n = 1 << max(16, int(len(values)).bit_length())
-    up, down = _powers(int(base), n)
+    up, down = _powers(int(base), len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return sums, down
