@@ -62,7 +62,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document of the mix, and whether they decode to its text."""
     rows = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
-    return pieces.decode(pieces.encode(rows)).select("doc_id", "source", "pieces", (F.col("decoded") == F.col("text")).alias("restored"))
+    encoded = cut_lineage(pieces.encode(rows), "corpus/pieces")  # so that no task runs two Python workers
+    return pieces.decode(encoded).select("doc_id", "source", "pieces", (F.col("decoded") == F.col("text")).alias("restored"))
 
 
 STAGES = [
