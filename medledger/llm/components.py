@@ -47,16 +47,19 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_groups(postings: DataFrame, fits: Callable[[Column, Column], Column], linked: Callable[[DataFrame], DataFrame],
-                   enough: Callable[[Column, Column, Column], Column] | None = None, stars: int = 3) -> DataFrame:
+                   enough: Callable[[Column, Column, Column], Column] | None = None,
+                   reach: Callable[[Column, Column, Column, Column], Column] | None = None, stars: int = 3) -> DataFrame:
     """The `components` of all links between nodes that share a token, without comparing all pairs.
 
-    `postings` has `token`, `node` and the node's size `n`; `fits` says whether
+    `postings` has `token`, `node`, the node's size `n` and, for `reach`, the token's
+    place `at` in the node; `fits` says whether
     two sizes allow a link, and `linked` returns those of the pairs (`a`, `b`)
     that are links. `enough` may rule out pairs by their sizes and the number of
     tokens they share. In each of the first rounds, one node of every token is
     its star, another one each time, and a node is compared only with the star
-    that it shares most tokens with. The last round compares every two nodes
-    that share a token and are not yet connected. A link inside a component
+    that it shares most tokens with. The last round compares every two nodes that
+    are not yet connected and share a token within `reach`, that is, early enough
+    in both to be the first that two linked nodes share. A link inside a component
     would not change it, so none that matters is lost.
     """
     links = groups = None
@@ -71,10 +74,14 @@ def similar_groups(postings: DataFrame, fits: Callable[[Column, Column], Column]
         else:
             now = now.join(apart.select("token"), "token")
             other, differ = now, F.col("group") < F.col("other_group")
-        other = other.select("token", F.col("node").alias("other"), F.col("n").alias("m"), F.col("group").alias("other_group"))
+        first = reach if step == stars else None
+        at = F.col("at") if first else F.lit(0)
+        other = other.select("token", F.col("node").alias("other"), F.col("n").alias("m"), F.col("group").alias("other_group"), at.alias("other_at"))
         met = now.join(other, "token").where(differ & fits(F.col("n"), F.col("m")))
+        if first:
+            met = met.where(first(F.col("n"), F.col("at"), F.col("m"), F.col("other_at")))
         pairs = met.groupBy("node", "other", "n", "m").agg(F.count(F.lit(1)).alias("shared"))
-        if enough:
+        if enough and not first:  # which needs all shared tokens
             pairs = pairs.where(enough(F.col("n"), F.col("m"), F.col("shared")))
         if step < stars:
             pairs = pairs.groupBy("node").agg(F.max(F.struct("shared", "other")).alias("best")).select("node", "best.other")

@@ -92,7 +92,7 @@ def _most_common(profiles: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """The prefix tokens of every set under the first order: (`token`, `node`, `n`)."""
+    """The prefix tokens of every set under the first order: (`token`, `node`, `n`, `at`), with their places in it."""
     order = np.argsort(common)
     ranks = docs.sparkSession.sparkContext.broadcast((common[order], order + 1))
 
@@ -107,10 +107,11 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> D
                     level = np.where(keys[at] == tokens, places[at], 0)
                 owner = np.repeat(np.arange(len(n)), n)
                 tokens = tokens[np.lexsort((mix(tokens.view(np.uint64)), level, owner))]
-                chosen = np.arange(len(tokens)) - first[:-1][owner] < (n - -(-percent * n // 100) + 1)[owner]
-                yield pa.record_batch([pa.array(tokens[chosen]), pa.array(nodes[owner[chosen]]), pa.array(n[owner[chosen]])], ["token", "node", "n"])
+                at = np.arange(len(tokens)) - first[:-1][owner]
+                chosen = at < (n - -(-percent * n // 100) + 1)[owner]
+                yield pa.record_batch([pa.array(tokens[chosen]), pa.array(nodes[owner[chosen]]), pa.array(n[owner[chosen]]), pa.array(at[chosen])], ["token", "node", "n", "at"])
 
-    return docs.select("text").mapInArrow(run, "token long, node long, n long")
+    return docs.select("text").mapInArrow(run, "token long, node long, n long, at long")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -123,20 +124,26 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
 
 
-def _similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sorted sets reach the similarity, after the prefix test in ascending and in descending order."""
-    def head(x: Column) -> Column:
-        return F.slice(x, F.lit(1), prefix(x))
+def _ends(shingles: Column, percent: int) -> Column:
+    """The size of a sorted set, and its prefixes under two more orders, ascending and descending."""
+    length = (F.size(shingles) - F.ceil(F.size(shingles) * percent / 100) + 1).cast("int")
+    return F.struct(F.size(shingles).alias("n"), F.slice(shingles, F.lit(1), length).alias("head"), F.slice(F.reverse(shingles), F.lit(1), length).alias("tail"))
+
+
+def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether the prefixes of two sets meet under both orders, as long as they must be for these two sizes."""
+    needed = F.ceil((a["n"] + b["n"]) * percent / (100 + percent)).cast("int")
 
-    def tail(x: Column) -> Column:
-        return F.slice(x, -prefix(x), prefix(x))
+    def meet(order: str) -> Column:
+        return F.arrays_overlap(*[F.slice(x[order], F.lit(1), F.greatest(x["n"] - needed + 1, F.lit(0))) for x in (a, b)])
 
-    def prefix(x: Column) -> Column:
-        return (F.size(x) - F.ceil(F.size(x) * percent / 100) + 1).cast("int")
+    return meet("head") & meet("tail")
 
+
+def _similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets reach the similarity."""
     shared = F.size(F.array_intersect(a, b))
-    return F.when(~F.arrays_overlap(head(a), head(b)), False).when(~F.arrays_overlap(tail(a), tail(b)), False).otherwise(
-        100 * shared >= percent * (F.size(a) + F.size(b) - shared))
+    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,17 +171,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     def fits(n: Column, m: Column) -> Column:
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
+    def beside(pairs: DataFrame, value: Column, few: bool) -> DataFrame:
+        """`pairs` with `value` of both sets, as `s` and `t`."""
+        for name, new in (("a", "s"), ("b", "t")):
+            ids = pairs.select(F.col(name).alias("node")).distinct()
+            wanted = sets.join(F.broadcast(ids), "node", "left_semi") if few else sets  # so that only these sets are shuffled
+            pairs = pairs.join(wanted.select(F.col("node").alias(name), value.alias(new)), name)
+        return pairs
+
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = cut_lineage(pairs, "shingle-pairs")
         few = pairs.count() <= BROADCAST_PAIRS
+        # The other two orders decide on short prefixes, before any full set is moved.
+        met = beside(pairs, _ends(F.col("shingles"), percent), few).where(_may_be_similar(F.col("s"), F.col("t"), percent))
+        met = cut_lineage(met.select("a", "b"), "shingle-pairs")
+        return cut_lineage(beside(met, F.col("shingles"), few).where(_similar(F.col("s"), F.col("t"), percent)).select("a", "b"), "shingle-links")
 
-        def side(name: str, shingles: str) -> DataFrame:
-            ids = pairs.select(F.col(name).alias("node")).distinct()
-            wanted = sets.join(F.broadcast(ids), "node", "left_semi") if few else sets  # so that only these sets are shuffled
-            return wanted.select(F.col("node").alias(name), F.col("shingles").alias(shingles))
-
-        both = pairs.join(side("a", "s"), "a").join(side("b", "t"), "b")
-        return cut_lineage(both.where(_similar(F.col("s"), F.col("t"), percent)).select("a", "b"), "shingle-links")
+    def reach(n: Column, i: Column, m: Column, j: Column) -> Column:
+        # The first common token of similar sets leaves room for all others behind it, in both.
+        return (100 + percent) * F.least(n - i, m - j) >= percent * (n + m)
 
     def enough(n: Column, m: Column, shared: Column) -> Column:
         # The set whose prefix ends first in the order can share no prefix token beyond
@@ -182,7 +197,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
         rest = F.greatest(F.ceil(n * percent / 100), F.ceil(m * percent / 100)) - 1
         return (shared + rest) * (100 + percent) >= percent * (n + m)
 
-    groups = similar_groups(postings, fits, linked, enough)
+    groups = similar_groups(postings, fits, linked, enough, reach)
     rows = profiles.select("doc_id", F.col("n").alias("n_shingles"), "node").join(groups, "node", "left")
     rows = rows.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first_id"))
