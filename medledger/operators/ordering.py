@@ -138,3 +138,43 @@ def previous_values(
         prev.append(F.col("_base"))
     return (ev.withColumn(out, F.coalesce(*prev))
             .drop(_B, "_v", "_prev", "_last", "_carry", "_base"))
+
+
+def next_values(
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    out: str = "next",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Adds struct column `out`: the `value` of the first event of the same `key`
+    that comes after the row in `order`, not at the same place; NULL if there is none.
+
+    An as-of join that reads every row once, however many events a key has.
+    `key` and `order` must be non-NULL, and `order` unique among a key's events.
+    """
+    splits = splits_for(rows.select(order).unionAll(events.select(order)), order, rows_per_bucket=rows_per_bucket)
+    marks = events.select(key, order, F.struct(value).alias("_v"), F.lit(True).alias("_event"))
+    both = with_bucket(rows.withColumn("_event", F.lit(False)).unionByName(marks, allowMissingColumns=True), order, splits)
+    # from the latest to the earliest, a row before an event at the same place
+    later = Window.partitionBy(key, _B).orderBy(F.desc(order), "_event").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn(out, F.last("_v", ignorenulls=True).over(later)).where(~F.col("_event")).drop("_v", "_event")
+    if len(splits) <= 2:
+        return found.drop(_B)
+    first = both.groupBy(key, _B).agg(F.min_by("_v", F.when(F.col("_event"), F.col(order))).alias("_first"))
+    behind = Window.partitionBy(key).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
+    carry = first.select(key, _B, F.last("_first", ignorenulls=True).over(behind).alias("_carry"))
+    return found.join(carry, [key, _B], "left").withColumn(out, F.coalesce(out, "_carry")).drop("_carry", _B)
+
+
+def new_maxima(df: DataFrame, key: str, order: str, value: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """The rows whose `value` is greater than in all earlier rows (by `order`) of the same `key`."""
+    rows = with_bucket(df, order, splits_for(df, order, rows_per_bucket=rows_per_bucket))
+    inside = Window.partitionBy(key, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    tops = rows.groupBy(key, _B).agg(F.max(value).alias("_top")).select(key, _B, F.max("_top").over(before).alias("_carry"))
+    top = F.greatest("_inside", "_carry")
+    return (rows.withColumn("_inside", F.max(value).over(inside)).join(tops, [key, _B])
+            .where(top.isNull() | (F.col(value) > top)).drop("_inside", "_carry", _B))

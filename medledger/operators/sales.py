@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medledger.operators.changes import timestamp_literal
+from medledger.operators.ordering import ROWS_PER_BUCKET, new_maxima, next_values
 from medledger.operators.reports import DUCK_FOLD, Db, group_by_folded_name
 
 _DAY_MICROS = 86_400_000_000
@@ -96,3 +97,38 @@ SELECT min(s.s_name) AS s_name, sum(p.stock_quantity) AS stock_units, sum(v.valu
 FROM products p JOIN drug_suppliers s ON s.supplier_id = p.supplier_id LEFT JOIN v ON v.product_id = p.product_id
 GROUP BY {DUCK_FOLD.format('s.s_name')}
 """
+
+
+def sales_at_list_price(db: Db, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """What every order line would have cost at the medicine's list price on the day of the order.
+
+    The log holds a medicine's values before each update, so the first update
+    after the order (by log id) tells the price then in force, even if that is
+    unknown; without one it is today's price. An update at the very moment of the
+    order counts as made. Prices of deleted medicines are known from the log.
+    Lines without a medicine, an order or an order date have no list price.
+    """
+    orders = db["purchase_orders"].select("order_id", F.unix_micros("order_date").alias("at"))
+    lines = db["order_lines"].select("line_id", "order_id", "medicine_id", "quantity", "line_amount").join(orders, "order_id", "left").drop("order_id")
+    dated = F.col("medicine_id").isNotNull() & F.col("at").isNotNull()
+    log = db["medicine_log"].where("medicine_id is not null and action_time is not null").select("medicine_id", "log_id", F.unix_micros("action_time").alias("at"), "price")
+    # Times may go back in the log. Only an update later than all before it can be the first after some order.
+    updates = new_maxima(log, "medicine_id", "log_id", "at", rows_per_bucket)
+    priced = next_values(lines.where(dated), updates, "medicine_id", "at", "price", "then", rows_per_bucket)
+    today = db["medicines"].select("medicine_id", F.col("price").alias("today"))
+    priced = priced.join(today, "medicine_id", "left").withColumn("list_price", F.when(F.col("then").isNotNull(), F.col("then.price")).otherwise(F.col("today")))
+    unknown = lines.where(~dated).withColumn("list_price", F.lit(None).cast("decimal(10,2)"))
+    amount = (F.col("list_price") * F.col("quantity")).cast("decimal(21,2)")
+    columns = ["line_id", "list_price", "quantity", "line_amount"]
+    return priced.select(columns).unionByName(unknown.select(columns)).select(
+        "line_id", "list_price", amount.alias("list_amount"), (F.col("line_amount") - amount).cast("decimal(21,2)").alias("deviation"))
+
+
+SALES_AT_LIST_PRICE_SQL = """
+WITH l AS (SELECT line_id, l.medicine_id, l.quantity, line_amount, order_date FROM order_lines l LEFT JOIN purchase_orders o ON o.order_id = l.order_id),
+u AS (SELECT l.line_id, arg_min(struct_pack(price := g.price), g.log_id) AS was
+      FROM l JOIN medicine_log g ON g.medicine_id = l.medicine_id AND g.action_time > l.order_date GROUP BY 1),
+p AS (SELECT l.*, CASE WHEN u.was IS NOT NULL THEN u.was.price WHEN order_date IS NOT NULL THEN m.price END AS list_price
+      FROM l LEFT JOIN u ON u.line_id = l.line_id LEFT JOIN medicines m ON m.medicine_id = l.medicine_id)
+SELECT line_id, list_price, list_price * quantity AS list_amount, line_amount - list_price * quantity AS deviation FROM p
+"""

@@ -104,3 +104,8 @@ def stock_depletion(spark: SparkSession, folder: str, as_of=None, days: int = 90
 def supplier_stock_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Stock units and stock value per supplier name, namesakes merged."""
     return sales.supplier_stock_summary(_db(spark, folder, "drug_suppliers", "products", "medicines"))
+
+
+def sales_at_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    """The list price of every order line when it was ordered, and how far the charged amount departs from it."""
+    return sales.sales_at_list_price(_db(spark, folder, "order_lines", "purchase_orders", "medicines", "medicine_log"))
