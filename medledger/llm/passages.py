@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medledger.llm.rows import ROW, numbered
 from medledger.llm.words import Words, slices
 from medledger.session import cut_lineage
 
@@ -115,12 +116,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, k: int = 8, id_col: str =
     Windows are judged on the input: all copies of a passage go, the first
     included. Returns one row per row of `docs`: `doc_id`, `n_words`,
     `n_removed` and `text`, the kept words joined by single spaces. Null and
-    empty texts have no words. Ids should be unique; equal rows are copies of
-    each other, and a row without an id counts as a copy for others but keeps
-    its own text.
+    empty texts have no words. Rows count each on its own, also without an id or
+    with one that others have too.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    ranges = repeated_windows(docs, window, k).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("ranges"))
+    docs = numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")), id_col="id")
+    docs = docs.select("id", F.col(ROW).alias("doc_id"), "text")
+    ranges = repeated_windows(docs.select("doc_id", "text"), window, k).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("ranges"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,4 +137,4 @@ def remove_repeats(docs: DataFrame, window: int = 35, k: int = 8, id_col: str =
             yield pa.record_batch([batch.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
                                   ["doc_id", "n_words", "n_removed", "text"])
 
-    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
+    return docs.join(ranges, "doc_id", "left").select("id", "text", "ranges").mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")

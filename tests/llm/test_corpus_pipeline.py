@@ -36,3 +36,16 @@ def test_rejected_documents_go_without_an_id_too(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.jobs, "read", lambda *_: labels)
     got = left(corpus_pipeline.good_documents(spark, spark.createDataFrame(rows + odd, SCHEMA), ""))
     assert [x for x in got if x[0] in (None, 500)] == sorted([odd[0], odd[2]], key=repr)
+
+
+def test_the_mix_reaches_its_size_without_ids(spark):
+    docs = spark.createDataFrame([(None, f"one two three {i}", "a") for i in range(11)], "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mixed_documents(spark, docs, "").collect()
+    assert sum(len(r.text.split()) for r in mixed) == 66
+
+
+def test_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(5, "a", 1, 2), (9, "a", 3, 4)], "doc_id long, text string, id int, row int")
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.dissimilar_documents):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and [(r.id, r.row) for r in kept.collect()] in ([(3, 4)], [(1, 2)])

@@ -54,6 +54,13 @@ def test_repeated_passages(docs, none):
     assert passages.remove_repeats(none).count() == 0
 
 
+def test_repeated_passages_of_rows_that_share_or_lack_an_id(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(1, f"start {passage}"), (1, "short"), (None, f"{passage} end"), (None, "other"), (2, passage)]
+    got = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((repr(r.doc_id), r.n_removed, r.text) for r in got) == [("1", 0, "short"), ("1", 60, "start"), ("2", 60, ""), ("None", 0, "other"), ("None", 60, "end")]
+
+
 def test_near_duplicates(docs, none):
     sets = {}
     for i, t in enumerate(texts()):
