@@ -10,53 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.llm import exact, jobs, mixing, near_text, pieces, quality
+from medledger.llm.rows import ROW, numbered
 from medledger.session import cut_lineage
 
 
-def numbered(docs: DataFrame, last: bool = False) -> DataFrame:
-    """`docs` with a `row` number that no two rows share, so that a decision reaches its own row only.
-
-    It is the `doc_id` where no other row has the same. Rows without an id, or
-    with a repeated one, get new numbers below all ids, or above them if `last`.
-    """
-    ids = docs.select(F.col("doc_id").cast("long").alias("id")).where("id is not null")
-    repeated = cut_lineage(ids.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id"), "corpus/repeated-ids")
-    low, high = ids.agg(F.min("id"), F.max("id")).first()
-    new = F.monotonically_increasing_id() + 1
-    new = F.lit(max(high or 0, 0)) + new if last else F.lit(min(low or 0, 0)) - new
-    same = F.col("doc_id").cast("long") == F.col("id")
-    others = docs.where("doc_id is null").unionByName(docs.join(repeated, same, "left_semi"))
-    others = cut_lineage(others.withColumn("row", new), "corpus/numbered")  # the numbers must not change when read again
-    return docs.where("doc_id is not null").join(repeated, same, "left_anti").withColumn("row", F.col("doc_id").cast("long")).unionByName(others)
-
-
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of `numbered` documents whose number is not in the `doc_id` column of `dropped`."""
     gone = dropped.select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, docs["row"] == F.col("__gone"), "left_anti").drop("row")
+    return docs.join(gone, docs[ROW] == F.col("__gone"), "left_anti").drop(ROW)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     docs = numbered(docs)
-    return without(docs, quality.score(docs, jobs.read(spark, sf_dir, "labels"), id_col="row").where("predicted = 0"))
+    return without(docs, quality.score(docs, jobs.read(spark, sf_dir, "labels"), id_col=ROW).where("predicted = 0"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops all but one of equal documents; one with an id of its own stays if there is any."""
     docs = numbered(docs)
-    return without(docs, exact.deduplicate(docs, exact.DigestIndex(spark), id_col="row").where("not kept"))
+    return without(docs, exact.deduplicate(docs, exact.DigestIndex(spark), id_col=ROW).where("not kept"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops all but the first document of each group of near copies; those without an id of their own come last."""
     docs = numbered(docs, last=True)
-    return without(docs, near_text.near_duplicates(docs, id_col="row").where("doc_id <> component_id"))
+    return without(docs, near_text.near_duplicates(docs, id_col=ROW).where("doc_id <> component_id"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and drops documents until every source has its share of words."""
-    return mixing.draw(docs, mixing.mix(docs))
+    docs = numbered(docs)
+    return mixing.draw(docs, mixing.mix(docs, id_col=ROW), id_col=ROW).drop(ROW)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
