@@ -166,6 +166,7 @@ def judge(
 class ChangeResult:
     medicines: DataFrame      # the whole table after the batch
     changed: DataFrame        # medicine_id, action and new values of the rows that differ from before
+    replaced: DataFrame       # the same rows as they were before, without the new ones
     log_rows: DataFrame       # audit rows the batch adds
     outcomes: DataFrame       # one row per distinct seq
     resolved: DataFrame       # outcomes with op and the change's values
@@ -230,8 +231,9 @@ def apply_changes(
 
     old = lives.where(F.col("birth_seq").isNull()).select("medicine_id", F.struct(*VALUES).alias("_old"))
     action = F.when(F.col("_old").isNull(), "INSERT").when(F.col("_end").isNull(), "DELETE").otherwise("UPDATE")
-    changed = (ends.join(old, "medicine_id", "left").where(~F.col("_old").eqNullSafe(F.col("_end")))
-               .select("medicine_id", action.alias("action"), *end))
+    differing = ends.join(old, "medicine_id", "left").where(~F.col("_old").eqNullSafe(F.col("_end")))
+    changed = differing.select("medicine_id", action.alias("action"), *end)
+    replaced = differing.where("_old is not null").select("medicine_id", *[F.col(f"_old.{v}").alias(v) for v in VALUES])
 
     updates = applied.where(F.col("op") == "UPDATE").select("medicine_id", "seq", *VALUES)
     with_old = previous_values(updates, "medicine_id", "seq", VALUES, base=lives, out="_old",
@@ -243,7 +245,7 @@ def apply_changes(
         "medicine_id",
         *[F.col(f"_old.{v}").alias(v) for v in VALUES],
         timestamp_literal(now).alias("action_time"))
-    return ChangeResult(new_table, changed, log_rows, resolved.select(OUTCOME_COLUMNS), resolved, hw, log_hw)
+    return ChangeResult(new_table, changed, replaced, log_rows, resolved.select(OUTCOME_COLUMNS), resolved, hw, log_hw)
 
 
 def change_batch_summary(db: Db, changes: DataFrame, id_high_water: int | None = None) -> DataFrame:

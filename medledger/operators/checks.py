@@ -136,13 +136,15 @@ def input_bound_findings(changes: DataFrame) -> DataFrame:
     ]).select("seq", "column_name")
 
 
-def integrity_audit(db: Db) -> DataFrame:
+def integrity_audit(db: Db, parents: Db | None = None) -> DataFrame:
     """Every stored row that breaks a declared constraint: table_name, row_id, column_name, rule.
 
     Rules: required values, lengths in code points, repeated first-column keys,
     admin usernames repeated ignoring case and accents, and references to
-    missing parents. Repeated rows give repeated findings.
+    missing parents. Repeated rows give repeated findings. References are looked
+    up in `parents`, by default in `db` itself.
     """
+    parents = db if parents is None else parents
     out = None
 
     def add(df):
@@ -179,9 +181,9 @@ def integrity_audit(db: Db) -> DataFrame:
                 F.lit(c).alias("column_name"), F.lit("unique").alias("rule")))
 
         for c, (parent, pkey) in spec.parents.items():
-            if parent not in db:
+            if parent not in parents:
                 continue
-            add(missing_parent(t, c, db[parent], pkey).select(
+            add(missing_parent(t, c, parents[parent], pkey).select(
                 F.lit(name).alias("table_name"), F.col(key).cast(LongType()).alias("row_id"),
                 F.lit(c).alias("column_name"), F.lit("foreign_key").alias("rule")))
     return out

@@ -106,7 +106,7 @@ def group_by_folded_name(df: DataFrame, name: str, sums: dict[str, str]) -> Data
             .drop("_folded"))
 
 
-def _products_per_supplier_name(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+def products_per_supplier_name(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     per_supplier = (products.where(F.col("supplier_id").isNotNull())
                     .groupBy("supplier_id").agg(F.count(F.lit(1)).alias("n")))
     joined = per_supplier.join(suppliers.select("supplier_id", "s_name"), "supplier_id")
@@ -120,7 +120,7 @@ def supplier_summary(db: Db) -> DataFrame:
     Inner join: products with a NULL or unknown supplier and suppliers without
     products drop out.
     """
-    return _products_per_supplier_name(db["products"], db["drug_suppliers"])
+    return products_per_supplier_name(db["products"], db["drug_suppliers"])
 
 
 SUPPLIER_SUMMARY_SQL = f"""
@@ -148,7 +148,7 @@ def premium_products(medicines: DataFrame) -> DataFrame:
 def premium_suppliers(db: Db) -> DataFrame:
     """Per supplier name, the number of its products having a medicine above the mean price."""
     qualifying = db["products"].join(premium_products(db["medicines"]), "product_id", "left_semi")
-    return _products_per_supplier_name(qualifying, db["drug_suppliers"])
+    return products_per_supplier_name(qualifying, db["drug_suppliers"])
 
 
 PREMIUM_SUPPLIERS_SQL = f"""
@@ -171,7 +171,12 @@ def category_avg_price(db: Db) -> DataFrame:
     per_product = (db["medicines"].where(F.col("product_id").isNotNull())
                    .groupBy("product_id")
                    .agg(F.sum("price").alias("s"), F.count(F.lit(1)).alias("n")))
-    joined = per_product.join(db["products"].select("product_id", "category"), "product_id")
+    return category_means(per_product, db["products"])
+
+
+def category_means(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """Mean price per category from each product's sum of prices `s` and number of medicines `n`."""
+    joined = per_product.join(products.select("product_id", "category"), "product_id")
     grouped = group_by_folded_name(joined, "category", {"_total": "s", "_n": "n"})
     return grouped.select("category", mean_half_up(F.col("_total"), F.col("_n"), 6).alias("avg_price"))
 

@@ -81,11 +81,16 @@ def supplier_stock_summary(db: Db) -> DataFrame:
     adds nothing, and a sum without any known part is NULL.
     """
     prices = db["medicines"].where("product_id is not null").groupBy("product_id").agg(F.sum("price").alias("prices"))
-    per_supplier = (db["products"].where("supplier_id is not null").select("product_id", "supplier_id", "stock_quantity")
+    return stock_per_supplier_name(prices, db["products"], db["drug_suppliers"])
+
+
+def stock_per_supplier_name(prices: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Stock per supplier name from each product's sum of medicine `prices`."""
+    per_supplier = (products.where("supplier_id is not null").select("product_id", "supplier_id", "stock_quantity")
                     .join(prices, "product_id", "left").groupBy("supplier_id")
                     .agg(F.sum("stock_quantity").alias("units"),
                          F.sum((F.col("prices") * F.col("stock_quantity")).cast("decimal(31,2)")).alias("value")))
-    named = per_supplier.join(db["drug_suppliers"].select("supplier_id", "s_name"), "supplier_id")
+    named = per_supplier.join(suppliers.select("supplier_id", "s_name"), "supplier_id")
     out = group_by_folded_name(named, "s_name", {"stock_units": "units", "stock_value": "value"})
     return out.select("s_name", F.col("stock_units").cast("long").alias("stock_units"), F.col("stock_value").cast("decimal(31,2)").alias("stock_value"))
 
@@ -132,3 +137,48 @@ p AS (SELECT l.*, CASE WHEN u.was IS NOT NULL THEN u.was.price WHEN order_date I
       FROM l LEFT JOIN u ON u.line_id = l.line_id LEFT JOIN medicines m ON m.medicine_id = l.medicine_id)
 SELECT line_id, list_price, list_price * quantity AS list_amount, line_amount - list_price * quantity AS deviation FROM p
 """
+
+
+def order_reconciliation(db: Db) -> DataFrame:
+    """Orders whose lines do not add up to the order's amount, and lines whose order does not exist.
+
+    Orders without lines are left out: lines are kept for recent orders only.
+    """
+    sums = db["order_lines"].groupBy("order_id").agg(F.sum("line_amount").cast("decimal(20,2)").alias("lines_amount"))
+    return (sums.join(db["purchase_orders"].select("order_id", "total_amount"), "order_id", "left")
+            .withColumn("difference", (F.col("lines_amount") - F.col("total_amount")).cast("decimal(20,2)"))
+            .where("difference is null or difference <> 0").select("order_id", "total_amount", "lines_amount", "difference"))
+
+
+ORDER_RECONCILIATION_SQL = """
+WITH l AS (SELECT order_id, sum(line_amount) AS lines_amount FROM order_lines GROUP BY 1)
+SELECT l.order_id, total_amount, lines_amount, lines_amount - total_amount AS difference
+FROM l LEFT JOIN purchase_orders o ON o.order_id = l.order_id WHERE total_amount IS DISTINCT FROM lines_amount
+"""
+
+
+def medicines_bought_together(db: Db, min_orders: int = 2) -> DataFrame:
+    """Pairs of medicines that share at least `min_orders` orders, and how much more often than by chance.
+
+    A lift above 1 means more often than if orders chose medicines independently.
+    Medicines in fewer orders cannot form a pair and leave before orders are paired.
+    """
+    bought = db["order_lines"].where("medicine_id is not null").select("order_id", "medicine_id").distinct()
+    n = bought.select(F.count_distinct("order_id")).scalar()
+    orders = bought.groupBy("medicine_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    frequent = bought.join(orders, "medicine_id")
+    other = frequent.select("order_id", F.col("medicine_id").alias("other_id"), F.col("orders").alias("other_orders"))
+    pairs = (frequent.join(other, "order_id").where("medicine_id < other_id")
+             .groupBy("medicine_id", "other_id").agg(F.count(F.lit(1)).alias("orders_together"), F.first("orders").alias("a"), F.first("other_orders").alias("b")))
+    lift = F.col("orders_together").cast("double") * n / (F.col("a").cast("double") * F.col("b"))
+    return pairs.where(F.col("orders_together") >= min_orders).select("medicine_id", "other_id", "orders_together", lift.alias("lift"))
+
+
+MEDICINES_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, medicine_id FROM order_lines WHERE medicine_id IS NOT NULL),
+c AS (SELECT medicine_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.medicine_id, y.medicine_id AS other_id, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.medicine_id < y.medicine_id GROUP BY ALL HAVING count(*) >= 2)
+SELECT p.*, CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM p JOIN c x ON x.medicine_id = p.medicine_id JOIN c y ON y.medicine_id = p.other_id
+"""

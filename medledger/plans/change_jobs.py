@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.operators import changes as C
-from medledger.operators import checks, reports, reverting
+from medledger.operators import checks, figures, reports, reverting
 from medledger.plans.common import batch_time, run_version, store
 from medledger.schema import TABLES
 from medledger.session import cut_lineage
 from medledger.sources import load_tables, read_batch
 from medledger.sources.inventory import last_ids, publish
+from medledger.sources.tables import table_path
 
 
 def apply_batch(spark: SparkSession, folder: str, now=None, ops=None, batch_folder: str | None = None,
@@ -127,6 +128,33 @@ def revert_medicine_updates(spark: SparkSession, folder: str, since="2026-01-01T
     return spark.read.schema(TABLES["medicines"].schema).parquet(paths["medicines"])
 
 
+def report_changes(spark: SparkSession, folder: str, now=None, out_root: str | None = None, run_id: str | None = None,
+                   batch_folder: str | None = None) -> DataFrame:
+    """Applies a batch of medicine changes and says which report figures it changed, from what to what.
+
+    Publishes the new inventory together with its reports and the price counts
+    behind them. The next batch starts from that folder and updates both; after
+    any other job they are computed anew. A rerun with the same `run_id` applies nothing twice.
+    """
+    s = store(spark, "reported", out_root)
+    version = run_version("report_changes", run_id)
+    if s.published(version) is None:
+        db, r = apply_batch(spark, folder, now, batch_folder=batch_folder)
+        if s.exists(table_path(folder, "price_counts")):
+            counts, *stored = [spark.read.parquet(table_path(folder, t)) for t in ("price_counts", *figures.FIGURES)]
+            before = dict(zip(figures.FIGURES, stored))
+        else:
+            counts = cut_lineage(figures.price_counts(db["medicines"]), "price-counts")
+            before = figures.figures(counts, db)
+        counts = cut_lineage(figures.updated_counts(counts, r.replaced, r.changed), "price-counts")
+        after = {name: cut_lineage(df, "reports") for name, df in figures.figures(counts, db).items()}
+        publish(s, version, folder, {
+            "medicines": r.medicines, "medicine_log": db["medicine_log"].unionByName(r.log_rows), "change_outcomes": r.outcomes,
+            "price_counts": counts, **after, "report_changes": figures.changed_figures(before, after),
+        }, _last_ids(r))
+    return s.read(version, "report_changes")
+
+
 def delete_medicines(spark: SparkSession, folder: str) -> DataFrame:
     """The medicines table without the ids of the batch's valid DELETE rows."""
     db = load_tables(spark, folder, ["medicines"])

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from medledger.operators.changes import high_water
+from medledger.schema import TABLES
 from medledger.session import work_root
+from medledger.sources.inventory import last_ids
 from medledger.sources.versioned import VersionStore
 
 
@@ -32,3 +35,9 @@ def run_version(job: str, run_id: str | None = None) -> str:
     finds what the run has published. Two runs over one folder are two versions.
     """
     return f"{job}-{run_id or uuid.uuid4().hex}"
+
+
+def ids_given_out(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The last id given out in each table, for jobs that remove rows: these may have the largest ids."""
+    known = last_ids(spark, folder)
+    return {t: known.get(t) or high_water(df, TABLES[t].key) for t, df in tables.items()}

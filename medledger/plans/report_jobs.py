@@ -109,3 +109,13 @@ def supplier_stock_summary(spark: SparkSession, folder: str) -> DataFrame:
 def sales_at_list_price(spark: SparkSession, folder: str) -> DataFrame:
     """The list price of every order line when it was ordered, and how far the charged amount departs from it."""
     return sales.sales_at_list_price(_db(spark, folder, "order_lines", "purchase_orders", "medicines", "medicine_log"))
+
+
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that their lines do not add up to, and lines without an order."""
+    return sales.order_reconciliation(_db(spark, folder, "purchase_orders", "order_lines"))
+
+
+def medicines_bought_together(spark: SparkSession, folder: str, min_orders: int = 2) -> DataFrame:
+    """Medicines that are ordered together, and how much more often than by chance."""
+    return sales.medicines_bought_together(_db(spark, folder, "order_lines"), min_orders)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from medledger.operators import cascade, changes, reports
 from medledger.operators.checks import integrity_audit
 from medledger.plans.change_jobs import medicine_change_batch
-from medledger.plans.common import run_version, store
+from medledger.plans.common import ids_given_out, run_version, store
 from medledger.schema import TABLES
 from medledger.session import cut_lineage, new_folder
 from medledger.sources import load_tables
-from medledger.sources.inventory import last_ids, publish, published_folder
+from medledger.sources.inventory import publish, published_folder
 from medledger.sources.jdbc import ParquetSource
 from medledger.sources.layout import write_clustered
 
@@ -75,8 +75,7 @@ def _cascade(spark, folder, table, tables, ids, out_root, run_id) -> DataFrame:
     if s.published(version) is None:
         db = load_tables(spark, folder, tables)
         remaining, removed = cascade.cascade_delete(db, table, ids)
-        known = last_ids(spark, folder)  # the removed ids may be the largest
-        last = {t: known.get(t) or changes.high_water(db[t], TABLES[t].key) for t in remaining}
+        last = ids_given_out(spark, folder, {t: db[t] for t in remaining})
         publish(s, version, folder, dict(remaining, removed_rows=removed), last)
     return s.read(version, "removed_rows")
 
