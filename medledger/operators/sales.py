@@ -7,7 +7,7 @@ Each `*_SQL` constant states the same result in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medledger.operators.changes import timestamp_literal
@@ -39,6 +39,15 @@ GROUP BY 1, 2
 """
 
 
+def units_sold(db: Db, start: Column, end: Column) -> DataFrame:
+    """Units `q` per product on orders dated after `start` and up to `end`; products without sales are left out."""
+    recent = db["purchase_orders"].where((F.col("order_date") > start) & (F.col("order_date") <= end)).select("order_id")
+    per_medicine = (db["order_lines"].where("medicine_id is not null").join(recent, "order_id", "left_semi")
+                    .groupBy("medicine_id").agg(F.sum("quantity").alias("q")))
+    return (db["medicines"].where("product_id is not null").select("medicine_id", "product_id").join(per_medicine, "medicine_id")
+            .groupBy("product_id").agg(F.sum("q").alias("q")))
+
+
 def stock_depletion(db: Db, as_of=None, days: int = 90) -> DataFrame:
     """How many whole days each product's stock lasts at its recent rate of sales.
 
@@ -46,14 +55,9 @@ def stock_depletion(db: Db, as_of=None, days: int = 90) -> DataFrame:
     hours up to `as_of`, by default the latest order date. Out of stock is 0
     days; unknown stock and products without net sales have no answer (NULL).
     """
-    orders = db["purchase_orders"].select("order_id", "order_date")
-    end = orders.select(F.max("order_date")).scalar() if as_of is None else timestamp_literal(as_of)
+    end = db["purchase_orders"].select(F.max("order_date")).scalar() if as_of is None else timestamp_literal(as_of)
     start = F.timestamp_micros(F.unix_micros(end) - F.lit(days * _DAY_MICROS))
-    recent = orders.where((F.col("order_date") > start) & (F.col("order_date") <= end))
-    per_medicine = (db["order_lines"].where("medicine_id is not null").join(recent, "order_id", "left_semi")
-                    .groupBy("medicine_id").agg(F.sum("quantity").alias("q")))
-    per_product = (db["medicines"].where("product_id is not null").select("medicine_id", "product_id").join(per_medicine, "medicine_id")
-                   .groupBy("product_id").agg(F.sum("q").alias("q")))
+    per_product = units_sold(db, start, end)
     left = (F.when(F.col("stock_quantity") <= 0, F.lit(0))
             .when(F.col("sold_quantity") > 0, F.expr(f"stock_quantity * {int(days)}L div sold_quantity")))
     return (db["products"].select("product_id", "p_name", "stock_quantity").join(per_product, "product_id", "left")

@@ -1,14 +1,17 @@
 """Report jobs over a snapshot folder of inventory tables.
 
 Each job takes a Spark session and the folder holding `<table>.parquet`
-datasets, and returns the report as a lazy DataFrame.
+datasets, and returns the report as a lazy DataFrame. Only the demand forecast is
+stored first, with its accuracy beside it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from medledger.operators import reports, sales
+from medledger.operators import forecast, reports, sales
+from medledger.plans.common import batch_time, run_version, store
 from medledger.schema import TABLES
 from medledger.sources import load_tables, read_table
 
@@ -111,6 +114,24 @@ def sales_at_list_price(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_at_list_price(_db(spark, folder, "order_lines", "purchase_orders", "medicines", "medicine_log"))
 
 
+def demand_forecast(spark: SparkSession, folder: str, as_of=None, days: int = 30, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Units of each product expected to be ordered in the `days` after `as_of`.
+
+    By default `as_of` leaves the last `days` to compare with. Publishes the
+    forecast with `accuracy`: the errors of the latest forecast that can be compared
+    with what was ordered, beside those of repeating the period before.
+    """
+    s = store(spark, "forecasts", out_root)
+    version = run_version("demand_forecast", run_id)
+    if s.published(version) is None:
+        db = _db(spark, folder, "products", "medicines", "purchase_orders", "order_lines")
+        latest = db["purchase_orders"].select((F.max(F.unix_micros("order_date")) - F.lit(days * forecast.DAY_MICROS)).alias("t")).first().t
+        at = latest if as_of is None else round(batch_time(as_of).timestamp() * 1_000_000)
+        comparable = latest if at is None or latest is None else min(at, latest)
+        s.write(version, {"demand_forecast": forecast.expected_demand(db, at, days), "accuracy": forecast.accuracy(db, comparable, days)})
+    return s.read(version, "demand_forecast")
+
+
 def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that their lines do not add up to, and lines without an order."""
     return sales.order_reconciliation(_db(spark, folder, "purchase_orders", "order_lines"))
