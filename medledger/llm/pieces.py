@@ -235,8 +235,6 @@ def _runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def _added(df: DataFrame, name: str, kind: str) -> str:
-    if name in df.columns:
-        raise ValueError(f"the input already has a column {name}")
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), f"{name} {kind}"])
 
 
@@ -244,8 +242,9 @@ def encode(docs: DataFrame, model: str | None = None, text_col: str = "text", pi
     """Adds `pieces`, the piece ids of each text, as SentencePiece gives them.
 
     Null and empty texts have no pieces. Characters outside the vocabulary
-    become one piece per UTF-8 byte.
+    become one piece per UTF-8 byte. An earlier column `pieces` is replaced.
     """
+    docs = docs.drop(pieces_col)
     vocabulary = _vocabulary(docs, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,8 +264,9 @@ def decode(encoded: DataFrame, model: str | None = None, pieces_col: str = "piec
     """Adds `decoded`, the text of each list of piece ids; null and empty lists give an empty text.
 
     The text equals the encoded one, except that the word mark U+2581 in a
-    text comes back as a space.
+    text comes back as a space. An earlier column `decoded` is replaced.
     """
+    encoded = encoded.drop(text_col)
     vocabulary = _vocabulary(encoded, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

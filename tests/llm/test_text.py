@@ -123,6 +123,8 @@ def test_pieces_equal_the_library(docs, none):
     for r in rows:
         assert r.pieces == library.encode(r.text or "") and r.decoded == (r.text or "")
     assert pieces.encode(none).count() == 0
+    again = pieces.decode(pieces.encode(docs.selectExpr("doc_id", "text", "'x' pieces", "1 DECODED")))
+    assert again.columns == ["doc_id", "text", "pieces", "decoded"] and again.where("decoded = coalesce(text, '')").count() == len(rows)
 
 
 def test_token_histogram(docs, none):
@@ -180,3 +182,33 @@ def test_every_similar_short_line_is_found(spark, percent):
     assert len(similar) > 60
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert {x.doc_id for x in fuzzy_lines.remove_repeated_lines(docs, percent).collect() if x.n_removed} == similar
+
+
+def test_most_similar_long_lines_are_found(spark):
+    r, recall = random.Random(3), []
+    word = lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randrange(2, 9)))
+    for low, high in ((fuzzy_lines.SHORT + 1, 200), (201, 400), (401, 900)):
+        lines = []
+        for _ in range(60):  # each line is followed by a copy with several words replaced
+            words = [word() for _ in range(200)]
+            while len(" ".join(words)) > r.randint(low, high):
+                words.pop()
+            copy, left = list(words), len(" ".join(words)) * 8 // 100
+            for i in r.sample(range(len(words)), len(words)):
+                new = word()
+                if max(len(new), len(words[i])) <= left:
+                    left -= max(len(new), len(words[i]))
+                    copy[i] = new
+            lines += [" ".join(words), " ".join(copy)]
+        similar = {i for i in range(1, 120, 2) if distance(lines[i - 1], lines[i]) <= max(len(lines[i - 1]), len(lines[i])) // 10}
+        docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+        found = {x.doc_id for x in fuzzy_lines.remove_repeated_lines(docs).collect() if x.n_removed}
+        assert len(similar) == 60 and found <= similar, low
+        recall.append(len(found) / 60)
+    assert recall[0] >= 0.85 and min(recall[1:]) >= 0.9, recall
+
+
+def test_lines_of_rows_that_share_or_lack_an_id(spark):
+    docs = spark.createDataFrame([(7, "one line\nmine"), (7, "other\none line"), (None, "one line\nmine too, at length"), (9, "one line")], "doc_id long, text string")
+    got = sorted(((x.doc_id, x.n_removed, x.text) for x in fuzzy_lines.remove_repeated_lines(docs).collect()), key=repr)
+    assert got == [(7, 1, "mine"), (7, 1, "other"), (9, 0, "one line"), (None, 1, "mine too, at length")]
