@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -86,6 +87,19 @@ def test_near_duplicates_linked_by_a_text_without_an_id(spark):
     assert {(r.doc_id, r.component_id) for r in near_text.near_duplicates(docs, percent=80).collect()} == {(1, 1), (None, 1), (2, 1)}
 
 
+def test_near_duplicates_store_less_than_the_texts(spark):
+    r = random.Random(4)
+    words = [[f"w{r.randrange(10**6)}" for _ in range(400)] for _ in range(600)]
+    for a, b in zip(words[::2], words[1::2]):  # a common passage, but no near copies
+        b[100:160] = a[200:260]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(words)], "doc_id long, text string").coalesce(2)
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = stored()
+    assert near_text.near_duplicates(docs).where("doc_id <> component_id").count() == 0
+    assert stored() - before < sum(len(" ".join(w)) for w in words) / 4
+
+
 def test_exact_duplicates_and_later_batches(spark, docs, none):
     index = exact.DigestIndex(spark, buckets=4)
     groups = {}
