@@ -100,6 +100,27 @@ def test_near_duplicates_store_less_than_the_texts(spark):
     assert stored() - before < sum(len(" ".join(w)) for w in words) / 4
 
 
+def test_near_duplicates_compare_few_texts_of_a_large_group(spark, monkeypatch):
+    r = random.Random(3)
+    parts = [[" ".join(f"p{i}{v}{k}" for k in range(10)) for v in "ab"] for i in range(12)]
+    docs = spark.createDataFrame([(i, " ".join(r.choice(p) for p in parts)) for i in range(150)], "doc_id long, text string")
+    compared, similar = [], near_text._similar
+    monkeypatch.setattr(near_text, "_similar", lambda pairs, *args: compared.append(pairs.count()) or similar(pairs, *args))
+
+    def shingles(text):
+        w = text.split()
+        return {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
+
+    sets = {x.doc_id: shingles(x.text) for x in docs.collect()}
+    links = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    component = {a: a for a in sets}
+    for _ in sets:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert {x.doc_id: x.component_id for x in near_text.near_duplicates(docs).collect()} == component
+    assert sum(compared) < 2 * len(sets)  # most of the 11,175 pairs share a rare shingle, and few are similar
+
+
 def test_exact_duplicates_and_later_batches(spark, docs, none):
     index = exact.DigestIndex(spark, buckets=4)
     groups = {}
