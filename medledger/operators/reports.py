@@ -14,7 +14,7 @@ registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
@@ -309,16 +309,19 @@ def buyer_order_history(db: Db) -> DataFrame:
     Months without orders between a buyer's first and last one count 0 and have
     no sum. Orders without a date are in a row whose month is NULL. Orders are
     summed per buyer and month before any join, so frequent buyers cost no more.
+    Each month is followed by the empty ones up to the buyer's next, which are
+    written as they are made and never gathered in memory.
     """
     monthly = (db["purchase_orders"].where(F.col("customer_id").isNotNull())
                .groupBy("customer_id", F.trunc(_utc_date("order_date"), "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").cast(DecimalType(20, 2)).alias("total_spent")))
-    gaps = monthly.where(F.col("month").isNotNull()).groupBy("customer_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    gaps = gaps.select("customer_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
-                       F.lit(0).cast(LongType()).alias("total_orders"), F.lit(None).cast(DecimalType(20, 2)).alias("total_spent"))
-    months = monthly.unionByName(gaps).groupBy("customer_id", "month").agg(
-        F.sum("total_orders").alias("total_orders"), F.max("total_spent").alias("total_spent"))
-    return db["buyers"].select("customer_id", "c_name").join(months, "customer_id")
+    later = F.lead("month").over(Window.partitionBy("customer_id").orderBy("month"))  # null comes first
+    until = F.when(F.col("month").isNotNull(), F.coalesce(F.add_months(later, -1), "month"))
+    months = monthly.withColumn("until", until).join(db["buyers"].select("customer_id", "c_name"), "customer_id")
+    months = months.withColumn("each", F.explode_outer(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+    own = F.col("each").eqNullSafe(F.col("month"))
+    return months.select("customer_id", "c_name", F.col("each").alias("month"), F.when(own, F.col("total_orders")).otherwise(F.lit(0)).alias("total_orders"),
+                         F.when(own, F.col("total_spent")).alias("total_spent"))
 
 
 BUYER_ORDER_HISTORY_SQL = """

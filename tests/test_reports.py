@@ -30,6 +30,11 @@ def test_report_matches_reference_sql(spark, folder, name, sql):
     assert got == want
 
 
+def test_empty_months_are_not_gathered_in_memory(spark):
+    plan = J.buyer_order_history(spark, data("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and not {"Aggregate", "Window", "Sort", "Join"} & set(plan.split("Generate")[0].split())
+
+
 def test_seed_reports(spark):
     db = seed(spark)
     assert rows(R.table_row_counts(db)) == sorted(
