@@ -7,8 +7,9 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from medledger.llm import exact, fuzzy_lines, mixing, near_text, passages, pieces, quality, token_counts
+from medledger.llm import components, exact, fuzzy_lines, mixing, near_text, passages, pieces, quality, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n int, digest string"
@@ -259,3 +260,20 @@ def test_lines_of_rows_that_share_or_lack_an_id(spark):
     docs = spark.createDataFrame([(7, "one line\nmine"), (7, "other\none line"), (None, "one line\nmine too, at length"), (9, "one line")], "doc_id long, text string")
     got = sorted(((x.doc_id, x.n_removed, x.text) for x in fuzzy_lines.remove_repeated_lines(docs).collect()), key=repr)
     assert got == [(7, 1, "mine"), (7, 1, "other"), (9, 0, "one line"), (None, 1, "mine too, at length")]
+
+
+def test_nodes_with_a_rare_token_are_compared_with_the_nearest_at_once(spark):
+    # The sketch is a place on a line here, and nodes are linked if they lie next to each other.
+    rows = [(1, i, 1, place, 6) for i, place in enumerate([0, 70, 1, 71, 40, 41])]
+    postings = spark.createDataFrame(rows, "token long, node long, n long, sketch long, sets long")
+    compared = []
+
+    def linked(pairs):
+        compared.append({(x.a, x.b) for x in pairs.collect()})
+        place = postings.select("node", "sketch")
+        both = pairs.join(place.toDF("a", "s"), "a").join(place.toDF("b", "t"), "b")
+        return both.where("abs(s - t) = 1").select("a", "b")
+
+    groups = components.similar_groups(postings, lambda n, m: n == m, linked, near=lambda n, s, m, t: 100 - F.abs(s - t))
+    assert {(x.node, x.component) for x in groups.collect()} == {(0, 0), (2, 0), (1, 1), (3, 1), (4, 4), (5, 4)}
+    assert compared[0] == {(0, 2), (1, 3), (4, 5)}
